@@ -1,0 +1,19 @@
+"""Join helpers that only broadcast a side whose size was measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` so Spark shuffles.
+
+    The count is an extra small job over the small side only; beyond the bound the join falls back
+    to a shuffled hash or sort-merge join, and adaptive execution may still convert it at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
