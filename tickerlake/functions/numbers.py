@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.text import col_of
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def plain_double(text: str | Column) -> Column:
@@ -50,7 +50,7 @@ CURRENCY_RULES = [
     ("SGD", r"(?i:\bsgd\b)"),
 ]
 _CURRENCY_MARKS = r"[$¥€]|(?i:\b(usd|jpy|eur|sgd)\b)"
-_MONEY_BODY = r"^-?[0-9]+(\.[0-9]+)?M?$"
+_MONEY_BODY = r"^-?[0-9]+(\.[0-9]+)?M?\z"
 
 
 def money_currency(text: str | Column) -> Column:
@@ -67,8 +67,11 @@ def money_amount(text: str | Column) -> Column:
     c = col_of(text)
     body = F.trim(F.regexp_replace(F.regexp_replace(c, _CURRENCY_MARKS, ""), ",", ""))
     number = F.regexp_replace(body, "M$", "").try_cast("decimal(38,10)")
-    scaled = F.when(body.endswith("M"), number * F.lit(1_000_000)).otherwise(number)
-    return F.when(body.rlike(_MONEY_BODY), F.round(scaled, 2).try_cast("decimal(20,2)"))
+    # Scale first, then round half up, each branch on its own so no intermediate rounding occurs.
+    amount = F.when(
+        body.endswith("M"), F.round(number * F.lit(1_000_000), 2)
+    ).otherwise(F.round(number, 2))
+    return F.when(body.rlike(_MONEY_BODY), amount.try_cast("decimal(20,2)"))
 
 
 def filing_value(text: str | Column) -> Column:
