@@ -104,12 +104,18 @@ def strict_utf8_pages(data: bytes) -> list[str]:
     return data.decode("utf-8", errors="strict").split("\f")
 
 
+# Marker for null in CSV reads: only an unquoted empty field becomes null, a quoted empty field
+# stays an empty string. The marker itself never occurs in ledger text.
+NULL_MARKER = "\u0000"
+
+
 def csv_raw_scan(spark: SparkSession, path: str, multiline: bool = True, schema: T.StructType | None = None) -> DataFrame:
     """Header CSV with every column a string (no inference), quoted newlines, '""' as the escaped
     quote. ``multiline=False`` lets Spark split large files across tasks."""
     reader = (
         spark.read.option("header", "true").option("multiLine", str(multiline).lower())
         .option("escape", '"').option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+        .option("nullValue", NULL_MARKER)
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -124,7 +130,7 @@ def csv_quarantine(spark: SparkSession, path: str, columns: list[str], multiline
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField("_corrupt_record", T.StringType())])
     raw = (
         spark.read.option("header", "true").option("multiLine", str(multiline).lower()).option("escape", '"')
-        .option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true").option("mode", "PERMISSIVE").option("nullValue", NULL_MARKER)
         .option("columnNameOfCorruptRecord", "_corrupt_record").schema(schema).csv(path)
     )
     bad = F.col("_corrupt_record").isNotNull()
