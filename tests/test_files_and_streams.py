@@ -110,16 +110,18 @@ def test_change_feed_ignores_late_older_changes(spark, tmp_path):
     ledger_rows = [("1", "E", "S", "R", "2024-Q1", "10", "2024-01-01 00:00:00", None)]
     base = spark.createDataFrame(ledger_rows, ",".join(f"{c} string" for c in LEDGER_COLUMNS))
     base.write.parquet(str(tmp_path / "ledger"))
-    catalog.point_table(spark, "feed_test.ledger", str(tmp_path / "ledger"))
+    catalog.point_table(spark, "feed_test.ledger_base", str(tmp_path / "ledger"))
     schema = "Row_Id string, Entity string, Business_Segment string, Region string, Period string, Revenue string, changed_at timestamp_ntz, batch_id long"
     newer = [("1", "E", "S", "R", "2024-Q1", "30", dt.datetime(2024, 3, 1), 1)]
     late = [("1", "E", "S", "R", "2024-Q1", "20", dt.datetime(2024, 2, 1), 2), ("2", "E", "S", "R", "2024-Q1", "5", dt.datetime(2024, 2, 1), 2)]
     landing = str(tmp_path / "feed")
-    spark.createDataFrame(newer, schema).write.parquet(f"{landing}/b1")
-    spark.createDataFrame(late, schema).write.parquet(f"{landing}/b2")
-    for part in ("b1", "b2"):
-        stream = spark.readStream.schema(schema).parquet(f"{landing}/{part}")
-        changes.stream_change_feed(stream, "feed_test.ledger", str(tmp_path / f"ck_{part}")).awaitTermination()
+    for part, rows in (("b1", newer), ("b2", late)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/{part}")
+        for f in os.listdir(f"{landing}/{part}"):
+            if f.endswith(".parquet"):
+                os.rename(f"{landing}/{part}/{f}", f"{landing}/{part}.parquet")
+        stream = spark.readStream.schema(schema).parquet(landing)
+        changes.stream_change_feed(stream, "feed_test.ledger_base", "feed_test.ledger", str(tmp_path / "ck")).awaitTermination()
     got = sorted((r.Row_Id, r.Revenue, r.Updated_At) for r in spark.table("feed_test.ledger").collect())
     assert got == [("1", "30", "2024-03-01 00:00:00"), ("2", "5", "2024-02-01 00:00:00")]
 

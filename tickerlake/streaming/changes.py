@@ -11,52 +11,54 @@ from tickerlake.operators import ledger
 from tickerlake.sources.catalog import point_table
 from tickerlake.workspace import run_folder
 
-APPLIED_COLUMNS = ["Row_Id", "changed_at", "batch_id"]
+CHANGE_COLUMNS = ["Row_Id", "Entity", "Business_Segment", "Region", "Period", "Revenue", "changed_at", "batch_id"]
 
 
-def apply_change_batch(spark: SparkSession, table: str, applied: str, changes: DataFrame) -> None:
-    """Apply one batch of changes to the ledger table, newest change per line winning.
+def _quote(name: str) -> str:
+    return ".".join(f"`{p}`" for p in name.split("."))
 
-    ``applied`` records, per changed line, the (changed_at, batch_id) now in the table; a change
-    older than that is ignored, so a late delivery never overwrites a newer one and re-applying a
-    batch changes nothing. Both tables are written as new versions and repointed.
-    """
-    newest = ledger.dedup_latest(changes)
-    if spark.catalog.tableExists(applied):
-        state = spark.table(applied)
-        newer = newest.join(
-            state.select("Row_Id", F.struct("changed_at", "batch_id").alias("_done")), "Row_Id", "left"
-        ).where(F.col("_done").isNull() | (F.struct("changed_at", "batch_id") > F.col("_done"))).drop("_done")
-    else:
-        state = None
-        newer = newest
-    path = run_folder(spark, f"staging/{table}")
-    newer.write.parquet(path)
-    newer = spark.read.parquet(path)
-    if newer.limit(1).count() == 0:
-        return
-    current = spark.table(table)
-    merged = ledger.merge_upsert(current.select(*ledger.LEDGER_COLUMNS), ledger.changes_as_lines(newer), ["Row_Id"])
-    out = run_folder(spark, f"tables/{table}")
-    merged.write.parquet(out)
-    new_state = newer.select(*APPLIED_COLUMNS)
-    if state is not None:
-        new_state = ledger.merge_upsert(state, new_state, ["Row_Id"])
-    state_out = run_folder(spark, f"tables/{applied}")
-    new_state.write.parquet(state_out)
-    point_table(spark, table, out)
-    point_table(spark, applied, state_out)
+
+def ledger_view_sql(base: str, state: str) -> str:
+    """The current ledger: base lines without a change, plus the newest change of each changed line."""
+    cols = ", ".join(f"b.`{c}`" for c in ledger.LEDGER_COLUMNS)
+    return (
+        f"SELECT {cols} FROM {_quote(base)} b LEFT ANTI JOIN {_quote(state)} s ON b.Row_Id = s.Row_Id "
+        f"UNION ALL SELECT Row_Id, Entity, Business_Segment, Region, Period, Revenue, "
+        f"date_format(changed_at, 'yyyy-MM-dd HH:mm:ss') AS Updated_At, CAST(NULL AS STRING) AS Comment "
+        f"FROM {_quote(state)}"
+    )
 
 
-def stream_change_feed(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Apply a change-feed stream to the ledger table per micro-batch, on demand.
+def apply_change_batch(spark: SparkSession, state: str, changes: DataFrame) -> None:
+    """Fold one batch of changes into the newest-change state: per line the greatest
+    (changed_at, batch_id) wins, so a late older change never replaces a newer one and folding a
+    batch twice changes nothing. Only the state (one row per changed line) is rewritten."""
+    incoming = changes.select(*CHANGE_COLUMNS)
+    if spark.catalog.tableExists(state):
+        incoming = spark.table(state).select(*CHANGE_COLUMNS).unionByName(incoming)
+    newest = ledger.dedup_latest(incoming)
+    out = run_folder(spark, f"tables/{state}")
+    newest.write.parquet(out)
+    point_table(spark, state, out)
 
-    A micro-batch re-run after a failure re-applies the same changes, which is a no-op."""
+
+def stream_change_feed(stream: DataFrame, base: str, view: str, checkpoint: str) -> StreamingQuery:
+    """Apply a change-feed stream to the ledger per micro-batch, on demand (merge on read).
+
+    The ledger ``view`` reads the ``base`` table and the newest-change state ``view + '_changes'``,
+    which each micro-batch replaces; a micro-batch re-run after a failure is a no-op. Compact with
+    ``compact_ledger`` to store the merged ledger as a table again."""
     spark = stream.sparkSession
-    applied = f"{table}_applied"
+    state = f"{view}_changes"
+    if not spark.catalog.tableExists(state):
+        empty = spark.createDataFrame([], stream.select(*CHANGE_COLUMNS).schema)
+        out = run_folder(spark, f"tables/{state}")
+        empty.write.parquet(out)
+        point_table(spark, state, out)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS {ledger_view_sql(base, state)}")
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        apply_change_batch(spark, table, applied, batch)
+        apply_change_batch(spark, state, batch)
 
     return (
         stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -64,6 +66,13 @@ def stream_change_feed(stream: DataFrame, table: str, checkpoint: str) -> Stream
     )
 
 
+def compact_ledger(spark: SparkSession, view: str, table: str) -> DataFrame:
+    """Store the current ledger view as a table version (for readers that want no merge on read)."""
+    out = run_folder(spark, f"tables/{table}")
+    spark.table(view).write.parquet(out)
+    return point_table(spark, table, out)
+
+
 def decode_messages(messages: DataFrame, value_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Message records (key, value, timestamp as bytes and time) to (decoded rows, undecodable).
 
