@@ -271,7 +271,9 @@ def pnl_clean_gold(ledger: DataFrame, aliases: dict[str, list[str]] | None = Non
     """Deduplicated lines, money split into currency and amount, canonical segments, then exact
     decimal totals per (segment, Period, currency). No exchange rates are applied."""
     lines = money_parse(ledger_lines(ledger)).where(F.col("amount").isNotNull())
-    spellings = lines.select("Business_Segment").distinct()
+    # Spellings come from the raw column (a cheap distinct over one scanned column), a superset of
+    # those left after deduplication, so the dedup aggregate is not computed twice.
+    spellings = ledger.select("Business_Segment").distinct()
     mapping = segment_mapping(spellings, "Business_Segment", aliases)
     mapped = lines.join(sized_broadcast(mapping), lines.Business_Segment.eqNullSafe(mapping.Business_Segment), "left")
     return mapped.groupBy("segment", "Period", "currency").agg(
