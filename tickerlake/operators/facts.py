@@ -295,3 +295,32 @@ y AS (SELECT company_name AS ticker, CAST(year(date) AS INT) AS year, arg_max(c,
       FROM d GROUP BY 1, 2)
 SELECT rg.ticker, rg.year, rg.revenue, rg.revenue_growth, y.price_change FROM rg JOIN y USING (ticker, year)
 """
+
+
+GUIDANCE_MATH_SQL = "WITH cf AS (" + CURRENT_FACTS_SQL + f"""),
+b AS (SELECT ticker, metric, value, {_IDX_SQL} AS idx FROM cf WHERE segment IS NULL),
+p AS (SELECT *, regexp_extract_all(lower(regexp_replace(range_text, '[,$%]', '', 'g')),
+                  '([0-9]+(?:\\.[0-9]+)?)\\s*(billion|million|b\\b|m\\b)?', 1) AS nums,
+             regexp_extract_all(lower(regexp_replace(range_text, '[,$%]', '', 'g')),
+                  '([0-9]+(?:\\.[0-9]+)?)\\s*(billion|million|b\\b|m\\b)?', 2) AS units,
+             {_IDX_SQL} AS idx
+      FROM estimates WHERE kind = 'guidance'),
+v AS (SELECT *,
+             CASE WHEN len(nums) >= 1 THEN CAST(nums[1] AS DOUBLE) * (CASE WHEN units[1] IN ('b', 'billion') THEN 1000.0 ELSE 1.0 END) END AS low,
+             CASE WHEN len(nums) >= 2 THEN CAST(nums[2] AS DOUBLE) * (CASE WHEN units[2] IN ('b', 'billion') THEN 1000.0 ELSE 1.0 END)
+                  WHEN len(nums) = 1 THEN CAST(nums[1] AS DOUBLE) * (CASE WHEN units[1] IN ('b', 'billion') THEN 1000.0 ELSE 1.0 END) END AS high
+      FROM p),
+m AS (SELECT *, (low + high) / 2 AS midpoint FROM v),
+c AS (SELECT m.estimate_id, arg_max(e.value, (e.published_at, e.estimate_id)) AS cons
+      FROM m JOIN estimates e ON e.kind = 'consensus' AND e.ticker = m.ticker AND e.period = m.period
+           AND e.metric = m.metric AND e.published_at <= m.published_at GROUP BY 1)
+SELECT m.estimate_id, m.ticker, m.period, m.metric, m.low, m.high, m.midpoint,
+       CASE WHEN q.value <> 0 AND m.midpoint IS NOT NULL THEN m.midpoint / q.value - 1 END AS implied_qoq,
+       CASE WHEN y.value <> 0 AND m.midpoint IS NOT NULL THEN m.midpoint / y.value - 1 END AS implied_yoy,
+       m.midpoint - lag(m.midpoint) OVER (PARTITION BY m.ticker, m.period, m.metric ORDER BY m.published_at, m.estimate_id) AS vs_prior,
+       m.midpoint - c.cons AS vs_consensus
+FROM m
+LEFT JOIN b q ON q.ticker = m.ticker AND q.metric = m.metric AND q.idx = m.idx - 1
+LEFT JOIN b y ON y.ticker = m.ticker AND y.metric = m.metric AND y.idx = m.idx - 4
+LEFT JOIN c ON c.estimate_id = m.estimate_id
+"""
