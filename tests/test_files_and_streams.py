@@ -121,7 +121,9 @@ def test_change_feed_ignores_late_older_changes(spark, tmp_path):
             if f.endswith(".parquet"):
                 os.rename(f"{landing}/{part}/{f}", f"{landing}/{part}.parquet")
         stream = spark.readStream.schema(schema).parquet(landing)
-        changes.stream_change_feed(stream, "feed_test.ledger_base", "feed_test.ledger", str(tmp_path / "ck")).awaitTermination()
+        changes.stream_change_feed(
+            stream, "feed_test.ledger_base", "feed_test.ledger", str(tmp_path / "log"), str(tmp_path / "ck")
+        ).awaitTermination()
     got = sorted((r.Row_Id, r.Revenue, r.Updated_At) for r in spark.table("feed_test.ledger").collect())
     assert got == [("1", "30", "2024-03-01 00:00:00"), ("2", "5", "2024-02-01 00:00:00")]
 

@@ -12,56 +12,47 @@ from tickerlake.sources.catalog import point_table
 from tickerlake.workspace import run_folder
 
 CHANGE_COLUMNS = ["Row_Id", "Entity", "Business_Segment", "Region", "Period", "Revenue", "changed_at", "batch_id"]
+_ORDERED = ["changed_at", "batch_id", "Entity", "Business_Segment", "Region", "Period", "Revenue"]
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def ledger_view_sql(base: str, state: str) -> str:
-    """The current ledger: base lines without a change, plus the newest change of each changed line."""
+def ledger_view_sql(base: str, log_path: str) -> str:
+    """The current ledger: base lines without a change, plus the newest logged change of each
+    changed line (greatest changed_at, then batch_id)."""
     cols = ", ".join(f"b.`{c}`" for c in ledger.LEDGER_COLUMNS)
+    newest = (
+        f"SELECT Row_Id, max(struct({', '.join(_ORDERED)})) AS c FROM parquet.`{log_path}` GROUP BY Row_Id"
+    )
     return (
-        f"SELECT {cols} FROM {_quote(base)} b LEFT ANTI JOIN {_quote(state)} s ON b.Row_Id = s.Row_Id "
-        f"UNION ALL SELECT Row_Id, Entity, Business_Segment, Region, Period, Revenue, "
-        f"date_format(changed_at, 'yyyy-MM-dd HH:mm:ss') AS Updated_At, CAST(NULL AS STRING) AS Comment "
-        f"FROM {_quote(state)}"
+        f"WITH n AS ({newest}) "
+        f"SELECT {cols} FROM {_quote(base)} b LEFT ANTI JOIN n ON b.Row_Id = n.Row_Id "
+        f"UNION ALL SELECT Row_Id, c.Entity, c.Business_Segment, c.Region, c.Period, c.Revenue, "
+        f"date_format(c.changed_at, 'yyyy-MM-dd HH:mm:ss') AS Updated_At, CAST(NULL AS STRING) AS Comment FROM n"
     )
 
 
-def apply_change_batch(spark: SparkSession, state: str, changes: DataFrame) -> None:
-    """Fold one batch of changes into the newest-change state: per line the greatest
-    (changed_at, batch_id) wins, so a late older change never replaces a newer one and folding a
-    batch twice changes nothing. Only the state (one row per changed line) is rewritten."""
-    incoming = changes.select(*CHANGE_COLUMNS)
-    if spark.catalog.tableExists(state):
-        incoming = spark.table(state).select(*CHANGE_COLUMNS).unionByName(incoming)
-    newest = ledger.dedup_latest(incoming)
-    out = run_folder(spark, f"tables/{state}")
-    newest.write.parquet(out)
-    point_table(spark, state, out)
-
-
-def stream_change_feed(stream: DataFrame, base: str, view: str, checkpoint: str) -> StreamingQuery:
+def stream_change_feed(stream: DataFrame, base: str, view: str, log_path: str, checkpoint: str) -> StreamingQuery:
     """Apply a change-feed stream to the ledger per micro-batch, on demand (merge on read).
 
-    The ledger ``view`` reads the ``base`` table and the newest-change state ``view + '_changes'``,
-    which each micro-batch replaces; a micro-batch re-run after a failure is a no-op. Compact with
-    ``compact_ledger`` to store the merged ledger as a table again."""
+    Each micro-batch appends its changes to the change log under ``log_path``, in a
+    folder named by the batch id (replaced if the batch re-runs, so nothing lands twice). The
+    ledger ``view`` takes, per line, the greatest (changed_at, batch_id) over the whole log, so a
+    late older change never wins whatever the arrival order, and a micro-batch costs work in
+    proportion to its own size. ``compact_ledger`` stores the merged ledger as a table."""
     spark = stream.sparkSession
-    state = f"{view}_changes"
-    if not spark.catalog.tableExists(state):
-        empty = spark.createDataFrame([], stream.select(*CHANGE_COLUMNS).schema)
-        out = run_folder(spark, f"tables/{state}")
-        empty.write.parquet(out)
-        point_table(spark, state, out)
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS {ledger_view_sql(base, state)}")
+    schema = stream.select(*CHANGE_COLUMNS).schema
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{log_path}/epoch=-1")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS {ledger_view_sql(base, log_path)}")
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        apply_change_batch(spark, state, batch)
+    def land(batch: DataFrame, epoch: int) -> None:
+        # No shuffle here: redelivered copies are harmless because the view keeps the max per line.
+        batch.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{log_path}/epoch={epoch}")
 
     return (
-        stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 
