@@ -482,3 +482,50 @@ p AS (SELECT company_name, count(*)::BIGINT AS months, avg((month_return > 0)::I
              stddev_samp(month_return) AS return_stddev FROM r WHERE month_return IS NOT NULL GROUP BY 1)
 SELECT *, (rank() OVER (ORDER BY positive_share DESC, return_stddev ASC NULLS LAST))::INT AS rank FROM p
 """
+
+
+PRICE_COLUMNS_SQL = ", ".join(PRICE_COLUMNS)
+
+DASHBOARD_EXPORT_SQL = f"""
+SELECT {PRICE_COLUMNS_SQL} FROM daily_prices
+WHERE company_name IN ('ORCH', 'VLTG') AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
+
+TICKER_FILTER_SQL = f"""
+SELECT {PRICE_COLUMNS_SQL} FROM daily_prices
+WHERE (company_name IN ('ORCH', 'QSRA', 'MTRV')
+       OR company_name IN (SELECT DISTINCT company_name FROM daily_prices ORDER BY company_name LIMIT 3))
+  AND date BETWEEN DATE '2023-03-01' AND DATE '2023-06-30'
+"""
+
+SORTED_VIEW_SQL = f"SELECT {PRICE_COLUMNS_SQL} FROM daily_prices"
+
+PREVIEW_SQL = f"""
+SELECT {PRICE_COLUMNS_SQL} FROM daily_prices
+ORDER BY date NULLS LAST, company_name NULLS LAST, price_open NULLS LAST, price_close NULLS LAST, volume NULLS LAST
+LIMIT 10
+"""
+
+RECENT_CLOSES_SQL = """
+SELECT date, max(price_close) AS price_close FROM daily_prices
+WHERE company_name = 'ORCH' AND date IS NOT NULL GROUP BY date ORDER BY date DESC LIMIT 5
+"""
+
+FUNDAMENTALS_ATTACH_SQL = """
+SELECT p.date, p.company_name, p.price_open, p.price_close, p.volume, f.trailingPE AS pe_trailing,
+       f.forwardPE AS pe_forward, f.enterpriseToEbitda AS ev_ebitda, f.marketCap AS market_cap, f.beta
+FROM daily_prices p LEFT JOIN fundamentals f ON f.ticker = p.company_name
+"""
+
+TICKER_NORMALIZE_SQL = """
+SELECT CAST(Date AS DATE) AS date, ticker AS company_name, round_even(Open, 4) AS price_open,
+       round_even(Close, 4) AS price_close, Volume AS volume
+FROM price_history
+"""
+
+PRICE_TABLE_LOAD_SQL = """
+SELECT CAST(h.Date AS DATE) AS date, h.ticker AS company_name, round_even(h.Open, 4) AS price_open,
+       round_even(h.Close, 4) AS price_close, h.Volume AS volume, f.trailingPE AS pe_trailing,
+       f.forwardPE AS pe_forward, f.enterpriseToEbitda AS ev_ebitda, f.marketCap AS market_cap, f.beta
+FROM price_history h LEFT JOIN fundamentals f ON f.ticker = h.ticker
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import market
+from tickerlake.sources.files import csv_export
 from tickerlake.workspace import read_table, run_folder
 
 
@@ -89,7 +90,7 @@ def dashboard_export(
     out_path = out_path or run_folder(spark, "dashboard_export")
     guard_conflicts(market.ticker_day_conflicts(view, "price_close"), proceed)
     ordered = market.sorted_view(view, by, ascending)
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
+    csv_export(ordered, out_path)
     return ordered
 
 

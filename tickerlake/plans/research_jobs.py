@@ -105,7 +105,7 @@ def feedback_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.feedback_rollup(read_table(spark, data_dir, "answer_log"), read_table(spark, data_dir, "questions"))
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def _evidence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     questions = read_table(spark, data_dir, "questions")
     coverage = read_table(spark, data_dir, "coverage")
     routes = research.question_route(questions)
@@ -115,18 +115,17 @@ def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = market.latest_snapshot(prices.where(F.col("company_name").isin(covered)))
     asking = questions.join(routes.where(F.col("route").isin("qualitative", "both")).select("question_id"), "question_id", "left_semi")
     hits = retrieval.retrieve_topk(asking, chunk_embed(spark, data_dir), k=5)
-    return research.evidence_combine(routes, scope, snapshot, hits)
+    return research.evidence_combine(routes, scope, snapshot, hits), scope
 
 
 def evidence_combine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _evidence(spark, data_dir)
+    return _evidence(spark, data_dir)[0]
 
 
 def research_answer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole question job: scope check, route, figures and passages, and a cited answer per
     question. Out-of-scope questions get a refusal naming the covered group."""
-    evidence = _evidence(spark, data_dir)
-    scope = research.scope_guard(read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "coverage"))
+    evidence, scope = _evidence(spark, data_dir)
     j = evidence.join(scope, "question_id")
     figures = F.when(F.size("figures") > 0, F.concat(F.lit("Latest closes: "), F.array_join("figures", ", "), F.lit(".")))
     passages = F.when(

@@ -166,3 +166,23 @@ def history_union(
             skipped.append((name, p, f"unreadable: {type(e).__name__}: {str(e).splitlines()[0][:300]}"))
     report = spark.createDataFrame(skipped, f"{key} string, path string, reason string")
     return rows, report
+
+
+def csv_batch_ingest(spark: SparkSession, sources: dict[str, str], database: str) -> DataFrame:
+    """Land each CSV export into its own all-string table in ``database``, replacing rows and
+    schema, and report (table_name, rows) counted from the stored tables."""
+    from tickerlake.sources.catalog import table_overwrite
+
+    out = []
+    for table, path in sources.items():
+        stored = table_overwrite(csv_raw_scan(spark, path), f"{database}.{table}", f"CSV export landed from {path}")
+        out.append((table, stored.count()))
+    return spark.createDataFrame(out, "table_name string, rows bigint")
+
+
+def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write a view as CSV with a header and no index column, quoting where needed with doubled
+    quotes. ``single_file`` keeps the view's row order in one file (for bounded, user-facing views);
+    otherwise each ordered partition becomes one file."""
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
