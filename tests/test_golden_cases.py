@@ -171,3 +171,25 @@ def test_question_route_cues(spark):
          (4, "Hello"), (5, None)], "question_id long, text string")
     got = {r.question_id: r.route for r in research.question_route(questions).collect()}
     assert got == {1: "quantitative", 2: "qualitative", 3: "both", 4: "qualitative", 5: "qualitative"}
+
+
+def test_peak_close_windows(spark):
+    rows = [(dt.date(2023, 5, 1), "A", 9.0), (dt.date(2024, 2, 1), "A", 7.0), (dt.date(2024, 3, 1), "A", 7.0),
+            (dt.date(2024, 6, 1), "A", None), (dt.date(2024, 6, 2), "B", None)]
+    df = spark.createDataFrame(rows, "date date, company_name string, price_close double")
+    trailing = {r.company_name: (r.peak_close, r.peak_date) for r in market.peak_close(df).collect()}
+    assert trailing == {"A": (7.0, dt.date(2024, 2, 1))}
+    all_time = {r.company_name: (r.peak_close, r.peak_date) for r in market.peak_close(df, months=None).collect()}
+    assert all_time == {"A": (9.0, dt.date(2023, 5, 1))}
+    year = {r.company_name: r.peak_close for r in market.peak_close(df, start="2023-01-01", end="2023-12-31").collect()}
+    assert year == {"A": 9.0}
+
+
+def test_period_change_skips_gaps(spark):
+    rows = [("A", "2023-Q1", 10.0), ("A", "2023-Q2", 12.0), ("A", "2023-Q4", 6.0), ("A", "2024-Q1", 0.0), ("A", "2024-Q2", 3.0)]
+    df = spark.createDataFrame(rows, "ticker string, period string, value double")
+    got = {r.period: (r.qoq, r.yoy) for r in facts.period_change(df, ["ticker"]).collect()}
+    assert got["2023-Q2"] == (pytest.approx(0.2), None)
+    assert got["2023-Q4"] == (None, None)  # 2023-Q3 is missing: no carrying forward
+    assert got["2024-Q1"] == (-1.0, -1.0)
+    assert got["2024-Q2"] == (None, pytest.approx(-0.75))  # prior quarter is zero

@@ -41,6 +41,15 @@ def _with_prior(df: DataFrame, keys: list[str], value: str, lags: dict[str, int]
     return df.withColumns({name: F.first(value).over(w.rangeBetween(-n, -n)) for name, n in lags.items()})
 
 
+def period_change(df: DataFrame, keys: list[str], period: str = "period", value: str = "value") -> DataFrame:
+    """Adds ``qoq`` and ``yoy``: change of ``value`` against the same ``keys`` one quarter and four
+    quarters earlier by period index; a missing prior period, a null or a zero prior gives null."""
+    indexed = _with_prior(df.withColumn("idx", period_index(period)), keys, value, {"_q": 1, "_y": 4})
+    return indexed.withColumns({
+        "qoq": growth(F.col(value), F.col("_q")), "yoy": growth(F.col(value), F.col("_y")),
+    }).drop("_q", "_y", "idx")
+
+
 def company_facts(facts: DataFrame) -> DataFrame:
     """Current company-level figures (null segment) with their period index."""
     return current_facts(facts).where(F.col("segment").isNull()).withColumn("idx", period_index("period"))
@@ -109,7 +118,7 @@ def earnings_scorecard(facts: DataFrame, estimates: DataFrame, metrics: list[str
     pg = period_growth(facts).where(F.col("metric").isin(metrics))
     cons = latest_consensus(estimates.where(F.col("metric").isin(metrics)))
     j = pg.join(cons, ["ticker", "period", "metric"], "left")
-    verdict = (
+    outcome = (
         F.when(F.col("value").isNull() | F.col("consensus").isNull(), F.lit("NA"))
         .when(F.col("value") > F.col("consensus"), F.lit("Beat"))
         .when(F.col("value") < F.col("consensus"), F.lit("Miss"))
@@ -117,7 +126,7 @@ def earnings_scorecard(facts: DataFrame, estimates: DataFrame, metrics: list[str
     )
     return j.select(
         "ticker", "period", "metric", F.col("value").alias("reported"), "consensus",
-        verdict.alias("beat_miss"), (F.col("yoy") * 100).alias("yoy_pct"), (F.col("qoq") * 100).alias("qoq_pct"),
+        outcome.alias("beat_miss"), (F.col("yoy") * 100).alias("yoy_pct"), (F.col("qoq") * 100).alias("qoq_pct"),
     )
 
 

@@ -319,10 +319,25 @@ def trailing_window(prices: DataFrame, as_of: dt.date, months: int = 12) -> Data
     return prices.where((F.col("date") > start) & (F.col("date") <= F.lit(as_of)))
 
 
-def peak_close(prices: DataFrame, as_of: dt.date | None = None, months: int = 12) -> DataFrame:
-    """Highest close per ticker in the trailing window and the earliest date it occurred."""
-    as_of = as_of or latest_date(prices)
-    rows = trailing_window(prices, as_of, months).where(F.col("price_close").isNotNull())
+def peak_close(
+    prices: DataFrame,
+    as_of: dt.date | None = None,
+    months: int | None = 12,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+) -> DataFrame:
+    """Highest close per ticker and the earliest date it occurred; null closes never win.
+
+    The window is [start, end] when both are given (a calendar year, say), otherwise the trailing
+    ``months`` up to ``as_of`` (default: the latest date), or all time when ``months`` is None.
+    """
+    if start is not None and end is not None:
+        rows = prices.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    elif months is None:
+        rows = prices.where(F.col("date").isNotNull())
+    else:
+        rows = trailing_window(prices, as_of or latest_date(prices), months)
+    rows = rows.where(F.col("price_close").isNotNull())
     best = F.min(F.struct((-F.col("price_close")).alias("neg"), F.col("date").alias("d")))
     return rows.groupBy("company_name").agg(best.alias("b")).select(
         "company_name", (-F.col("b.neg")).alias("peak_close"), F.col("b.d").alias("peak_date")
