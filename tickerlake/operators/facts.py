@@ -333,3 +333,28 @@ LEFT JOIN b q ON q.ticker = m.ticker AND q.metric = m.metric AND q.idx = m.idx -
 LEFT JOIN b y ON y.ticker = m.ticker AND y.metric = m.metric AND y.idx = m.idx - 4
 LEFT JOIN c ON c.estimate_id = m.estimate_id
 """
+
+
+SIGNAL_FLAGS_SQL = "WITH cf AS (" + CURRENT_FACTS_SQL + f"""),
+b AS (SELECT ticker, period, {_IDX_SQL} AS idx, metric, value FROM cf WHERE segment IS NULL),
+w AS (SELECT ticker, period, idx,
+             max(value) FILTER (WHERE metric = 'dso') AS dso,
+             max(value) FILTER (WHERE metric = 'inventory_days') AS inventory_days,
+             max(value) FILTER (WHERE metric = 'free_cash_flow') AS fcf,
+             max(value) FILTER (WHERE metric = 'net_income') AS ni
+      FROM b WHERE metric IN ('dso', 'inventory_days', 'free_cash_flow', 'net_income') GROUP BY 1, 2, 3),
+w2 AS (SELECT *, CASE WHEN ni <> 0 THEN fcf / ni END AS cc FROM w),
+j AS (SELECT a.ticker, a.period, a.dso, p.dso AS p_dso, a.inventory_days, p.inventory_days AS p_inv, a.cc, p.cc AS p_cc
+      FROM w2 a JOIN w2 p ON p.ticker = a.ticker AND p.idx = a.idx - 1),
+gm AS (""" + GUIDANCE_MATH_SQL + """),
+g AS (SELECT gm.*, e.published_at,
+             lag(gm.midpoint) OVER (PARTITION BY gm.ticker, gm.period, gm.metric ORDER BY e.published_at, gm.estimate_id) AS prior_mid
+      FROM gm JOIN estimates e USING (estimate_id) WHERE gm.metric = 'revenue'),
+cuts AS (SELECT ticker, period, arg_max(midpoint, (published_at, estimate_id)) AS value_now,
+                arg_max(prior_mid, (published_at, estimate_id)) AS value_prior
+         FROM g WHERE vs_prior < 0 GROUP BY 1, 2)
+SELECT ticker, period, 'rising_dso' AS rule, 'red' AS flag, dso AS value_now, p_dso AS value_prior FROM j WHERE dso > p_dso
+UNION ALL SELECT ticker, period, 'inventory_build', 'red', inventory_days, p_inv FROM j WHERE inventory_days > p_inv
+UNION ALL SELECT ticker, period, 'better_cash_conversion', 'green', cc, p_cc FROM j WHERE cc > p_cc
+UNION ALL SELECT ticker, period, 'guidance_cut', 'red', value_now, value_prior FROM cuts
+"""

@@ -73,3 +73,40 @@ def commentary_themes(turns: DataFrame, lexicon: dict[str, list[str]] | None = N
         "doc_id", "theme", "ticker", "period", "turns",
         F.array_distinct(F.transform("_c", lambda c: c["citation"])).alias("citations"),
     )
+
+
+TRANSCRIPT_SEGMENT_SQL = r"""
+WITH s AS (SELECT doc_id, ticker, period, string_split(text, chr(10)) AS lines FROM call_transcripts),
+l AS (SELECT doc_id, ticker, period, unnest(list_zip(lines, range(1, len(lines) + 1))) AS z FROM s),
+f AS (SELECT doc_id, ticker, period, z[1] AS line, z[2] AS pos,
+             regexp_matches(z[1], '^\[([^,\]\n]+), ([0-9]{2}):([0-9]{2}):([0-9]{2})\]') AS starts FROM l),
+t AS (SELECT *, sum(starts::INT) OVER (PARTITION BY doc_id ORDER BY pos) AS turn FROM f),
+h AS (SELECT doc_id, turn, regexp_extract(line, '^\[([^,\]\n]+), ([0-9]{2}):([0-9]{2}):([0-9]{2})\] ?',
+                                          ['role', 'hh', 'mm', 'ss']) AS m
+      FROM t WHERE starts)
+SELECT t.doc_id, t.ticker, t.period, t.turn::INT AS turn,
+       CASE WHEN t.turn > 0 THEN any_value(h.m.role) END AS role,
+       CASE WHEN t.turn > 0 THEN any_value(h.m.hh || ':' || h.m.mm || ':' || h.m.ss) END AS start_time,
+       CASE WHEN t.turn > 0 THEN any_value(h.m.hh::INT * 3600 + h.m.mm::INT * 60 + h.m.ss::INT) END::INT AS start_seconds,
+       string_agg(CASE WHEN t.starts THEN regexp_replace(t.line, '^\[([^,\]\n]+), ([0-9]{2}):([0-9]{2}):([0-9]{2})\] ?', '')
+                       ELSE t.line END, chr(10) ORDER BY t.pos) AS text,
+       CASE WHEN t.turn > 0 THEN '[' || any_value(h.m.role) || ', ' || any_value(h.m.hh || ':' || h.m.mm || ':' || h.m.ss) || ']' END AS citation
+FROM t LEFT JOIN h ON h.doc_id = t.doc_id AND h.turn = t.turn
+GROUP BY t.doc_id, t.ticker, t.period, t.turn
+"""
+
+
+def _theme_case_sql(lexicon: dict[str, list[str]]) -> str:
+    parts = ", ".join(
+        f"CASE WHEN regexp_matches(text, '(?i)\\b({'|'.join(p)})\\b') THEN '{t}' END" for t, p in lexicon.items()
+    )
+    return f"list_filter([{parts}], lambda x: x IS NOT NULL)"
+
+
+COMMENTARY_THEMES_SQL = "WITH seg AS (" + TRANSCRIPT_SEGMENT_SQL + f"""),
+tt AS (SELECT doc_id, ticker, period, start_seconds, citation, unnest({_theme_case_sql(THEME_LEXICON)}) AS theme FROM seg),
+c AS (SELECT doc_id, theme, citation, min(start_seconds) AS s FROM tt GROUP BY 1, 2, 3)
+SELECT tt.doc_id, tt.theme, any_value(tt.ticker) AS ticker, any_value(tt.period) AS period, count(*)::BIGINT AS turns,
+       (SELECT list(c.citation ORDER BY c.s, c.citation) FROM c WHERE c.doc_id = tt.doc_id AND c.theme = tt.theme) AS citations
+FROM tt GROUP BY tt.doc_id, tt.theme
+"""
