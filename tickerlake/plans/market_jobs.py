@@ -163,12 +163,12 @@ def price_table_load(spark: SparkSession, data_dir: str, table_path: str | None
     history = read_table(spark, data_dir, "price_history")
     fundamentals = read_table(spark, data_dir, "fundamentals")
     loaded = market.fundamentals_attach(market.ticker_normalize(history), fundamentals)
-    # A filter on the non-null symbol makes the column non-nullable in the stored schema; the
-    # normalisation above has already failed the job on a null symbol.
-    loaded = loaded.where(F.col("company_name").isNotNull())
     base = table_path or run_folder(spark, "price_table")
     loaded.write.mode("overwrite").parquet(f"{base}/daily_prices")
-    stored = spark.read.parquet(f"{base}/daily_prices")
+    # Spark writes every Parquet column as optional, so the non-null symbol is enforced by the
+    # load itself (a null ticker fails it) and declared on the table as read back: the filter
+    # drops nothing and marks company_name non-nullable in the returned schema.
+    stored = spark.read.parquet(f"{base}/daily_prices").where(F.col("company_name").isNotNull())
     rows = stored.count()
     summary = market.ticker_summary(stored).withColumn("table_rows", F.lit(rows))
     summary.write.mode("overwrite").parquet(f"{base}/daily_prices_summary")
