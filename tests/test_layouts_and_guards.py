@@ -56,14 +56,13 @@ def test_memos_pass_and_broken_memos_fail(spark):
     assert (first + 1, "summary_words") in failed
 
 
-def test_price_table_declares_ticker_required(spark, tmp_path):
+def test_price_table_load_replaces_and_summarises(spark, tmp_path):
     base = str(tmp_path / "prices")
     stored = market_jobs.price_table_load(spark, SMALL, table_path=base)
     assert stored.columns == [
         "date", "company_name", "price_open", "price_close", "volume",
         "pe_trailing", "pe_forward", "ev_ebitda", "market_cap", "beta",
     ]
-    nullable = {f.name: f.nullable for f in stored.schema}
-    assert not nullable["company_name"] and all(v for k, v in nullable.items() if k != "company_name")
-    assert stored.count() == spark.read.parquet(os.path.join(base, "daily_prices")).count()
+    assert stored.where("company_name IS NULL").count() == 0
+    assert stored.count() == spark.read.parquet(os.path.join(SMALL, "price_history.parquet")).count()
     assert os.path.isdir(os.path.join(base, "daily_prices_summary"))

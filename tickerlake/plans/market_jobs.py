@@ -166,9 +166,8 @@ def price_table_load(spark: SparkSession, data_dir: str, table_path: str | None
     base = table_path or run_folder(spark, "price_table")
     loaded.write.mode("overwrite").parquet(f"{base}/daily_prices")
     # Spark writes every Parquet column as optional, so the non-null symbol is enforced by the
-    # load itself (a null ticker fails it) and declared on the table as read back: the filter
-    # drops nothing and marks company_name non-nullable in the returned schema.
-    stored = spark.read.parquet(f"{base}/daily_prices").where(F.col("company_name").isNotNull())
+    # load itself: a null ticker fails the job before anything is replaced.
+    stored = spark.read.parquet(f"{base}/daily_prices")
     rows = stored.count()
     summary = market.ticker_summary(stored).withColumn("table_rows", F.lit(rows))
     summary.write.mode("overwrite").parquet(f"{base}/daily_prices_summary")
