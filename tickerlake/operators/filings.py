@@ -55,14 +55,16 @@ FROM filing_docs
 """
 
 
-def dedup_content_hash(docs: DataFrame, col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """One row per distinct text (byte-equal): the least id and the number of copies.
+def dedup_content_hash(docs: DataFrame, cols: str | list[str] = "text", id_col: str = "doc_id") -> DataFrame:
+    """One row per distinct content (byte-equal): the least id and the number of copies.
 
-    Rows are grouped by a SHA-256 digest plus the byte length rather than the text itself, so the
-    shuffle moves 40 bytes per row instead of the document.
+    Rows are grouped by a SHA-256 digest plus the byte length rather than the content itself, so the
+    shuffle moves about 40 bytes per row instead of the document. Several columns are hashed as
+    one JSON record.
     """
-    digest = F.sha2(F.col(col), 256)
-    return docs.groupBy(digest.alias("_h"), F.octet_length(col).alias("_n")).agg(
+    cols = [cols] if isinstance(cols, str) else cols
+    content = F.col(cols[0]) if len(cols) == 1 else F.to_json(F.struct(*cols))
+    return docs.groupBy(F.sha2(content, 256).alias("_h"), F.octet_length(content).alias("_n")).agg(
         F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("copies")
     ).select(id_col, "copies")
 
@@ -104,12 +106,17 @@ def latest_annual_figures(docs: DataFrame) -> DataFrame:
     return field_extract(chosen)
 
 
-def filing_metric_compare(docs: DataFrame, metrics: list[str] | None = None) -> DataFrame:
-    """Companies ranked per metric on their latest annual figures (rank 1 = largest; ties share).
+def filing_metric_compare(
+    docs: DataFrame, metrics: list[str] | None = None, tickers: list[str] | None = None
+) -> DataFrame:
+    """Companies ranked per metric on their latest annual figures (rank 1 = largest; ties share),
+    optionally among the given tickers only.
 
     The rank runs over one row per company and metric.
     """
     metrics = metrics or ["total_revenue", "r_and_d_expense", "net_income"]
+    if tickers is not None:
+        docs = docs.where(F.col("ticker").isin(list(tickers)))
     figs = latest_annual_figures(docs)
     long = figs.select(
         "ticker", "doc_id",

@@ -62,13 +62,30 @@ FROM b
 """
 
 
-def coerce_types(df: DataFrame) -> DataFrame:
-    """Typed ``row_id``, ``updated_at`` and ``revenue_number``; unparseable text becomes null."""
-    return df.select(
-        numbers.plain_bigint("Row_Id").alias("row_id"),
-        numbers.strict_timestamp("Updated_At").alias("updated_at"),
-        numbers.plain_double("Revenue").alias("revenue_number"),
-    )
+_LENIENT = {
+    "bigint": numbers.plain_bigint,
+    "double": numbers.plain_double,
+    "timestamp": numbers.strict_timestamp,
+}
+
+
+def coerce_columns(df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFrame:
+    """Typed columns from text columns: ``{out_name: (text_column, type)}`` with type 'bigint',
+    'double' or 'timestamp'. Text that is not exactly a value of the type becomes null."""
+    return df.select(*[_LENIENT[t](src).alias(out) for out, (src, t) in spec.items()])
+
+
+LEDGER_TYPES = {
+    "row_id": ("Row_Id", "bigint"),
+    "updated_at": ("Updated_At", "timestamp"),
+    "revenue_number": ("Revenue", "double"),
+}
+
+
+def coerce_types(df: DataFrame, spec: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Typed ``row_id``, ``updated_at`` and ``revenue_number`` of ledger lines by default;
+    unparseable text becomes null instead of failing the job."""
+    return coerce_columns(df, spec or LEDGER_TYPES)
 
 
 COERCE_TYPES_SQL = r"""

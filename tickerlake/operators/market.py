@@ -104,21 +104,21 @@ ORDER BY company_name
 """
 
 
-def table_profile(prices: DataFrame) -> DataFrame:
-    """One row: rows, columns, date bounds and the sorted distinct tickers.
+def table_profile(df: DataFrame, key: str = "company_name", date_col: str = "date") -> DataFrame:
+    """One row: rows, columns, date bounds and the sorted distinct keys (tickers by default).
 
-    Rows are first reduced per ticker (with map-side combining), so the final single-row
-    aggregate collects one entry per ticker rather than per row.
+    Rows are first reduced per key (with map-side combining), so the final single-row aggregate
+    collects one entry per key rather than per row.
     """
-    per_ticker = prices.groupBy("company_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi")
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.min(date_col).alias("lo"), F.max(date_col).alias("hi")
     )
-    return per_ticker.agg(
+    return per_key.agg(
         F.sum("n").cast("bigint").alias("row_count"),
-        F.lit(len(prices.columns)).alias("column_count"),
+        F.lit(len(df.columns)).alias("column_count"),
         F.min("lo").alias("min_date"),
         F.max("hi").alias("max_date"),
-        F.sort_array(F.collect_list("company_name")).alias("tickers"),
+        F.sort_array(F.collect_list(key)).alias("tickers"),
     )
 
 
