@@ -66,3 +66,12 @@ def test_price_table_load_replaces_and_summarises(spark, tmp_path):
     assert stored.where("company_name IS NULL").count() == 0
     assert stored.count() == spark.read.parquet(os.path.join(SMALL, "price_history.parquet")).count()
     assert os.path.isdir(os.path.join(base, "daily_prices_summary"))
+
+
+def test_zorder_rewrite_keeps_every_row(spark, tmp_path):
+    from tickerlake.sources import layout
+
+    prices = spark.read.parquet(os.path.join(SMALL, "daily_prices.parquet"))
+    out = layout.clustered_rewrite(prices, str(tmp_path / "z"), ["company_name", "date", "volume"], 8, zorder=True)
+    assert out.exceptAll(prices).count() == 0 and prices.exceptAll(out).count() == 0
+    assert len(glob.glob(str(tmp_path / "z" / "part-*.parquet"))) <= 8

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import market
+from tickerlake.sources import layout
 from tickerlake.sources.files import csv_export
 from tickerlake.workspace import read_table, run_folder
 
@@ -181,11 +182,4 @@ def clustered_rewrite(
     sorted within each file, so Parquet min/max statistics let filters skip whole files."""
     prices = read_table(spark, data_dir, "daily_prices")
     out_path = out_path or run_folder(spark, "clustered_prices")
-    keys = [F.col("company_name").asc_nulls_first(), F.col("date").asc_nulls_first()]
-    (
-        prices.repartitionByRange(n_files, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .parquet(out_path)
-    )
-    return spark.read.parquet(out_path)
+    return layout.clustered_rewrite(prices, out_path, ["company_name", "date"], n_files)
