@@ -126,18 +126,4 @@ def research_answer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole question job: scope check, route, figures and passages, and a cited answer per
     question. Out-of-scope questions get a refusal naming the covered group."""
     evidence, scope = _evidence(spark, data_dir)
-    j = evidence.join(scope, "question_id")
-    figures = F.when(F.size("figures") > 0, F.concat(F.lit("Latest closes: "), F.array_join("figures", ", "), F.lit(".")))
-    passages = F.when(
-        F.size("passages") > 0,
-        F.concat(F.lit("See "), F.array_join(F.transform("passages", lambda p: F.concat(F.lit("["), p, F.lit("]"))), " "), F.lit(".")),
-    )
-    body = F.concat_ws(" ", figures, passages)
-    answer = (
-        F.when(~F.col("in_scope"), F.lit("This question names no company covered by the research desk."))
-        .when(F.col("sources") == 0, F.lit("No supporting figures or passages were found."))
-        .otherwise(body)
-    )
-    return j.select(
-        "question_id", "in_scope", "route", "companies", "figures", "passages", "sources", answer.alias("answer")
-    )
+    return research.cited_answer(evidence, scope)
