@@ -106,3 +106,33 @@ def test_upsert_and_dedup_are_idempotent(spark):
     d1 = ledger.dedup_latest(changes)
     d2 = ledger.dedup_latest(d1)
     assert d1.exceptAll(d2).count() == 0 and d1.count() == d2.count()
+
+
+def test_cells_are_nearest_centroids(spark, tmp_path):
+    vectors = research_jobs.stored_chunk_vectors(spark, SMALL, str(tmp_path / "v"))
+    model = retrieval.train_centroids(vectors, 4, max_iter=5)
+    assigned = retrieval.assign_cells(vectors, model).select("embedding", "cell").collect()
+    centers = np.array([np.asarray(c) for c in model.clusterCenters()])
+    for r in assigned:
+        d = ((centers - np.asarray(r.embedding)) ** 2).sum(axis=1)
+        assert d[r.cell] <= d.min() + 1e-9
+
+
+class _FlakyModel:
+    """A made-up model for the test: fails on prompts mentioning 'boom', replies non-JSON to 'junk'."""
+
+    def predict(self, prompts):
+        if any("boom" in p for p in prompts):
+            raise RuntimeError("model unavailable")
+        return ['not json' if "junk" in p else '{"tone": "neutral"}' for p in prompts]
+
+
+def test_batch_infer_records_errors_per_row(spark):
+    from tickerlake.operators import inference
+
+    df = spark.createDataFrame([(1, "fine"), (2, "junk"), (3, "boom")], "id long, text string")
+    out = inference.batch_infer(df, "Call: %s", ["text"], _FlakyModel, "tone string", "id", batch_size=1)
+    got = {r.id: (r.result.tone if r.result else None, r.error) for r in out.collect()}
+    assert got[1] == ("neutral", None)
+    assert got[2][0] is None and got[2][1] == "reply is not valid JSON"
+    assert got[3][0] is None and "model unavailable" in got[3][1]

@@ -157,17 +157,20 @@ def ticker_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_table_load(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Landed history plus fundamentals to the stored price table, replaced whole.
 
-    Writes the table (company_name declared non-null), reads its row count back from storage and
-    stores the per-ticker summary beside it. Returns the stored table.
+    Writes the table partitioned by year, reads its row count back from storage and stores the
+    per-ticker summary beside it. Returns the stored table.
     """
     history = read_table(spark, data_dir, "price_history")
     fundamentals = read_table(spark, data_dir, "fundamentals")
     loaded = market.fundamentals_attach(market.ticker_normalize(history), fundamentals)
     base = table_path or run_folder(spark, "price_table")
-    loaded.write.mode("overwrite").parquet(f"{base}/daily_prices")
-    # Spark writes every Parquet column as optional, so the non-null symbol is enforced by the
-    # load itself: a null ticker fails the job before anything is replaced.
-    stored = spark.read.parquet(f"{base}/daily_prices")
+    # Stored by year so that date filters prune whole folders at scale. Spark writes every Parquet
+    # column as optional, so the non-null symbol is enforced by the load itself: a null ticker
+    # fails the job before anything is replaced.
+    loaded.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(
+        f"{base}/daily_prices"
+    )
+    stored = spark.read.parquet(f"{base}/daily_prices").select(*market.PRICE_COLUMNS)
     rows = stored.count()
     summary = market.ticker_summary(stored).withColumn("table_rows", F.lit(rows))
     summary.write.mode("overwrite").parquet(f"{base}/daily_prices_summary")
