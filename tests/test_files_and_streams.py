@@ -135,3 +135,13 @@ def test_messages_decode_and_set_aside(spark):
     good, bad = changes.decode_messages(msgs, schema)
     assert [tuple(r) for r in good.select("Row_Id", "Revenue", "batch_id").collect()] == [("1", "1,000 €", 3)]
     assert sorted(r.key for r in bad.collect()) == [b"2", b"3"]
+
+
+def test_history_union_with_every_input_skipped(spark, tmp_path):
+    schema = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("Close", T.DoubleType())])
+    _write(str(tmp_path / "C" / "part-0.parquet"), b"not parquet")
+    rows, skipped = files.history_union(spark, {"C": str(tmp_path / "C")}, schema)
+    assert rows.count() == 0 and rows.schema == schema
+    assert [r.ticker for r in skipped.collect()] == ["C"]
+    rows, skipped = files.history_union(spark, {}, schema)
+    assert rows.count() == 0 and skipped.count() == 0
