@@ -19,16 +19,26 @@ def workspace_root(spark: SparkSession) -> str:
     root = spark.conf.get(_LOCAL_KEY, None)
     if root:
         return root
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_tickerlake"
-        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+        try:
+            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+        except Exception:  # sessions without a local SparkContext keep the folder for writes only
+            pass
     root = root.rstrip("/")
     spark.conf.set(_LOCAL_KEY, root)
     return root
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext
+        return None
+
+
 def workspace_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace_root(spark), *parts])
 
