@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_KEY = "spark.tickerlake.workspace"
+_SESSION_KEY = "spark.tickerlake.session"
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -48,9 +49,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return workspace_path(spark, "runs", job, uuid.uuid4().hex[:12])
 
 
+def session_token(spark: SparkSession) -> str:
+    """A token fixed for the life of the session, naming its own folders under the workspace."""
+    token = spark.conf.get(_SESSION_KEY, None)
+    if not token:
+        token = uuid.uuid4().hex[:12]
+        spark.conf.set(_SESSION_KEY, token)
+    return token
+
+
 def ensure_database(spark: SparkSession, name: str) -> str:
-    """Create a database stored under the workspace if it does not exist yet."""
-    location = workspace_path(spark, "databases", f"{name}.db")
+    """Create a database stored under the workspace if it does not exist yet.
+
+    Each session's databases live in a folder of their own, so tables managed by an earlier
+    session in the same shared workspace never collide with this session's tables.
+    """
+    location = workspace_path(spark, "databases", session_token(spark), f"{name}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 
