@@ -145,3 +145,12 @@ def test_history_union_with_every_input_skipped(spark, tmp_path):
     assert [r.ticker for r in skipped.collect()] == ["C"]
     rows, skipped = files.history_union(spark, {}, schema)
     assert rows.count() == 0 and skipped.count() == 0
+
+
+def test_landing_with_quarantine_writes_three_tables(spark, tmp_path):
+    _write(str(tmp_path / "in" / "f.csv"), b"a,b\n1,2\n3\n4,5\n")
+    split = files.land_with_quarantine(spark, str(tmp_path / "in"), ["a", "b"], "landing_test", "t", str(tmp_path / "st"))
+    assert split.count() == 3
+    assert sorted(tuple(r) for r in spark.table("landing_test.t").collect()) == [("1", "2"), ("4", "5")]
+    assert [r.raw_record for r in spark.table("landing_test.t_quarantine").collect()] == ["3"]
+    assert {r.status: r["count"] for r in spark.table("landing_test.t_counts").collect()} == {"good": 2, "bad": 1}

@@ -186,3 +186,24 @@ def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
     otherwise each ordered partition becomes one file."""
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+
+
+def land_with_quarantine(
+    spark: SparkSession, path: str, columns: list[str], database: str, table: str, staging: str
+) -> DataFrame:
+    """Land a CSV folder: good records to ``database.table``, malformed ones with their raw text
+    to ``database.table_quarantine``, and the count of each status to ``database.table_counts``.
+
+    The file is parsed once into ``staging`` (split by status), and the three tables are written
+    from that stored split. Returns the split (status, fields, raw_record).
+    """
+    from tickerlake.sources.catalog import table_overwrite
+
+    csv_quarantine(spark, path, columns).write.mode("overwrite").partitionBy("status").parquet(staging)
+    split = spark.read.parquet(staging).select("status", *columns, "raw_record")
+    good = split.where(F.col("status") == "good").select(*columns)
+    bad = split.where(F.col("status") == "bad").select("raw_record")
+    table_overwrite(good, f"{database}.{table}", "Well-formed records of the landed CSV files")
+    table_overwrite(bad, f"{database}.{table}_quarantine", "Malformed CSV records kept for review")
+    table_overwrite(split.groupBy("status").count(), f"{database}.{table}_counts", "Records per status")
+    return split
