@@ -207,3 +207,18 @@ def land_with_quarantine(
     table_overwrite(bad, f"{database}.{table}_quarantine", "Malformed CSV records kept for review")
     table_overwrite(split.groupBy("status").count(), f"{database}.{table}_counts", "Records per status")
     return split
+
+
+def land_binary(spark: SparkSession, path: str, table: str, glob: str = "*.pdf",
+                description: str = "Landed document files as bytes with file metadata") -> DataFrame:
+    """Store matching files at any depth as a binary table with a description; returns the table."""
+    from tickerlake.sources.catalog import table_overwrite
+
+    return table_overwrite(binary_scan(spark, path, glob), table, description)
+
+
+def ingest_texts(spark: SparkSession, path: str, table: str, max_bytes: int = 1_000_000) -> DataFrame:
+    """Store landed text files as a document table (name, capped content, counts, load time)."""
+    from tickerlake.sources.catalog import table_overwrite
+
+    return table_overwrite(text_ingest(spark, path, max_bytes), table, "Landed text documents with counts")
