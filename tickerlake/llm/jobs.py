@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, language, mixture, simhash, url_filter
+from tickerlake.llm import decontaminate, language, mixture, simhash, suffixes, url_filter
 from tickerlake.llm import personal_data as pii
+from tickerlake.llm import repeated_windows as substrings
 from tickerlake.workspace import read_table
 
 
@@ -58,3 +59,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(pii.listed("exact"), 256).alias("base_sha256"),
         pii.listed("spans").alias("spans"),
     )
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 35-word windows that occur more than once."""
+    return substrings.remove_repeated_windows(read_table(spark, data_dir, "documents"), with_text=False)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more in every document that stand elsewhere too."""
+    return suffixes.shared_passages(read_table(spark, data_dir, "documents"))
