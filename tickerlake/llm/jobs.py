@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, language, mixture, simhash, suffixes, url_filter
+from tickerlake.llm import decontaminate, language, licences, mixture, quality, simhash, suffixes, url_filter
 from tickerlake.llm import personal_data as pii
 from tickerlake.llm import repeated_windows as substrings
 from tickerlake.workspace import read_table
@@ -69,3 +69,14 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more in every document that stand elsewhere too."""
     return suffixes.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdict for every document, against references from all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.judge_quality(docs, quality.fit_references(docs))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
