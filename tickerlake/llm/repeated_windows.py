@@ -83,7 +83,8 @@ def remove_repeated_windows(
     summaries = stored(an.summarise(texts, size), "text_summaries")
     windows = _candidate_windows(an.attach_texts(texts, an.repeated_anchors(summaries)), size)
     windows = stored(windows, "candidate_windows")
-    often = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    # Stored, so that the join deals out both sides anew and Spark can split a very common window.
+    often = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "common_windows")
     starts = windows.join(often, "hash").groupBy("key").agg(F.collect_set("start").alias("starts"))
     cut = _cut(an.attach_texts(texts, stored(starts, "repeated_windows")), size)
     cut = stored((cut if with_text else cut.drop("kept_text")).dropDuplicates(["key"]), "cut_texts")
