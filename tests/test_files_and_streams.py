@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tests.conftest import SMALL
 from tickerlake.operators.ledger import LEDGER_COLUMNS
 from tickerlake.sources import catalog, files, incremental
 from tickerlake.streaming import changes, folders
@@ -61,6 +63,44 @@ def test_history_union_skips_empty_and_corrupt(spark, tmp_path):
     assert reasons["E"] == "empty" and reasons["C"].startswith("unreadable")
 
 
+def test_history_union_reports_one_corrupt_file_and_a_missing_path(spark, tmp_path):
+    schema = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("Close", T.DoubleType())])
+    spark.createDataFrame([("A", 1.0)], schema).write.parquet(str(tmp_path / "A"))
+    _write(str(tmp_path / "A" / "part-9.parquet"), b"not parquet")
+    rows, skipped = files.history_union(spark, {"A": str(tmp_path / "A"), "M": str(tmp_path / "gone")}, schema)
+    assert rows.count() == 1
+    found = {r.ticker: (r.path, r.reason) for r in skipped.collect()}
+    assert found["A"][0].endswith("part-9.parquet") and found["A"][1].startswith("unreadable")
+    assert found["M"][1].startswith("missing")
+
+
+def test_upsert_replaces_older_repeats_of_a_line(spark):
+    from tickerlake.operators import ledger
+    from tickerlake.plans import ledger_jobs
+    from tickerlake.sources.catalog import table_overwrite
+
+    changes = spark.read.parquet(os.path.join(SMALL, "pnl_changes.parquet")).limit(1)
+    newest = ledger.changes_as_lines(ledger.dedup_latest(changes)).select(*ledger.LEDGER_COLUMNS)
+    older = newest.withColumn("Revenue", F.lit("1"))
+    table_overwrite(newest.union(older), "upsert_test.ledger")
+    table, changed = ledger_jobs.upsert_ledger_table(spark, "upsert_test.ledger", changes)
+    assert changed and table.count() == 1 and table.exceptAll(newest).count() == 0
+    assert not ledger_jobs.upsert_ledger_table(spark, "upsert_test.ledger", changes)[1]
+
+
+def test_reverted_document_is_extracted_again(spark):
+    from tickerlake.sources import incremental
+
+    docs = spark.read.parquet(os.path.join(SMALL, "filing_docs.parquet")).limit(1)
+    edited = docs.withColumn("text", F.concat("text", F.lit("\nTotal assets: 1.0")))
+    first, _ = incremental.refresh_extracted(spark, docs, "revert_test.extracted")
+    before = first.collect()
+    incremental.refresh_extracted(spark, edited, "revert_test.extracted")
+    again, n = incremental.refresh_extracted(spark, docs, "revert_test.extracted")
+    assert n == 1 and again.collect() == before
+    assert incremental.refresh_extracted(spark, docs, "revert_test.extracted")[1] == 0
+
+
 def test_inventory_reports_unreadable_table(spark):
     catalog.table_overwrite(spark.range(3), "inv_test.ok_table")
     catalog.table_overwrite(spark.range(2), "inv_test.lost_table")

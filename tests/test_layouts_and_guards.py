@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import ODD, SMALL
 from tickerlake.operators import memos
@@ -56,16 +57,59 @@ def test_memos_pass_and_broken_memos_fail(spark):
     assert (first + 1, "summary_words") in failed
 
 
-def test_price_table_load_replaces_and_summarises(spark, tmp_path):
-    base = str(tmp_path / "prices")
-    stored = market_jobs.price_table_load(spark, SMALL, table_path=base)
+def test_pivots_refuse_a_conflict_in_any_column(spark, tmp_path):
+    prices = spark.read.parquet(os.path.join(SMALL, "daily_prices.parquet")).where("company_name = 'ORCH'").limit(1)
+    other = prices.withColumn("volume", F.coalesce("volume", F.lit(0)) + 1)
+    prices.union(other).write.parquet(str(tmp_path / "daily_prices.parquet"))
+    spark.read.parquet(os.path.join(SMALL, "coverage.parquet")).write.parquet(str(tmp_path / "coverage.parquet"))
+    for job in (market_jobs.close_pivot, market_jobs.volume_pivot):
+        with pytest.raises(market_jobs.ConflictingPricesError):
+            job(spark, str(tmp_path))
+    year = str(prices.first().date.year)
+    with pytest.raises(market_jobs.ConflictingPricesError):
+        market_jobs.dashboard_export(spark, str(tmp_path), start=f"{year}-01-01", end=f"{year}-12-31")
+
+
+def test_memo_prints_every_citation_and_na(spark):
+    cites = [f"[CEO, 00:0{i}:00]" for i in range(5)]
+    key = "1L AS doc_id, 'ORCH' AS ticker, '2024-Q1' AS period"
+    calls = spark.sql(f"SELECT {key}")
+    score = spark.sql(
+        "SELECT 'ORCH' AS ticker, '2024-Q1' AS period, 'revenue' AS metric, 1.0D AS reported, "
+        "CAST(NULL AS DOUBLE) AS consensus, 'NA' AS beat_miss, 1.0D AS yoy_pct, 1.0D AS qoq_pct"
+    )
+    trends = spark.sql(
+        "SELECT 'ORCH' AS ticker, '2024-Q1' AS period, 'Cloud' AS segment, 1.0D AS revenue, 1.0D AS share, 1.0D AS yoy"
+    )
+    themes = spark.createDataFrame([(1, "demand", 5, cites)], "doc_id long, theme string, turns int, citations array<string>")
+    guidance = spark.sql(
+        "SELECT 1L AS estimate_id, 'ORCH' AS ticker, '2024-Q2' AS period, 'revenue' AS metric, 2.0D AS midpoint, "
+        "0.5D AS vs_consensus, 0.25D AS implied_yoy, 0.125D AS implied_qoq"
+    )
+    flags = spark.sql(
+        "SELECT 'ORCH' AS ticker, '2024-Q1' AS period, 'margin' AS rule, 'red' AS flag, 1.0D AS value_now, 2.0D AS value_prior"
+    )
+    made = memos.memo_assemble(calls, score, trends, themes, guidance, flags)
+    memo = made.first().memo
+    assert all(c in memo for c in cites)
+    assert "| revenue | 1.00 | NA | NA |" in memo
+    assert "implied YoY 25.0%, implied QoQ 12.5%" in memo
+    assert all(r.passed for r in memos.memo_check(made).collect())
+    worse = made.selectExpr("doc_id", "replace(replace(memo, '| NA |', '| n/a |'), 'implied YoY', 'growth') AS memo")
+    failed = {r.guideline for r in memos.memo_check(worse).collect() if not r.passed}
+    assert {"missing_as_na", "guidance_growth"} <= failed
+
+
+def test_price_table_load_replaces_and_summarises(spark):
+    market_jobs.price_table_load(spark, SMALL, table="load_test.prices")
+    stored = market_jobs.price_table_load(spark, SMALL, table="load_test.prices")
     assert stored.columns == [
         "date", "company_name", "price_open", "price_close", "volume",
         "pe_trailing", "pe_forward", "ev_ebitda", "market_cap", "beta",
     ]
     assert stored.where("company_name IS NULL").count() == 0
     assert stored.count() == spark.read.parquet(os.path.join(SMALL, "price_history.parquet")).count()
-    assert os.path.isdir(os.path.join(base, "daily_prices_summary"))
+    assert spark.table("load_test.prices_summary").first().table_rows == stored.count()
 
 
 def test_zorder_rewrite_keeps_every_row(spark, tmp_path):
@@ -74,4 +118,13 @@ def test_zorder_rewrite_keeps_every_row(spark, tmp_path):
     prices = spark.read.parquet(os.path.join(SMALL, "daily_prices.parquet"))
     out = layout.clustered_rewrite(prices, str(tmp_path / "z"), ["company_name", "date", "volume"], 8, zorder=True)
     assert out.exceptAll(prices).count() == 0 and prices.exceptAll(out).count() == 0
-    assert len(glob.glob(str(tmp_path / "z" / "part-*.parquet"))) <= 8
+    parts = glob.glob(str(tmp_path / "z" / "part-*.parquet"))
+    assert len(parts) <= 8
+    for column in ("company_name", "date", "volume"):
+        ranges = []
+        for part in parts:
+            values = [v for v in pq.read_table(part, columns=[column])[column].to_pylist() if v is not None]
+            ranges.append((min(values), max(values)))
+        middle = sorted(r[column] for r in prices.where(f"{column} is not null").select(column).collect())
+        middle = middle[len(middle) // 3]
+        assert sum(low <= middle <= high for low, high in ranges) < len(parts), f"a filter on {column} skips files"

@@ -3,6 +3,8 @@ map side, and Python runs only where a job needs it, always in Arrow batches."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.conftest import SMALL
@@ -33,7 +35,7 @@ def test_latest_per_key_combines_before_the_shuffle(spark):
 
 
 JOBS = [
-    market_jobs.ticker_summary, market_jobs.table_profile, market_jobs.close_pivot, market_jobs.latest_snapshot,
+    market_jobs.ticker_summary, market_jobs.table_profile, partial(market_jobs.close_pivot, proceed=True), market_jobs.latest_snapshot,
     market_jobs.peak_close, market_jobs.top_volume_month, market_jobs.top_avg_close, market_jobs.price_trend,
     market_jobs.best_month, market_jobs.growth_consistency, market_jobs.price_quality_check,
     ledger_jobs.revenue_parse, ledger_jobs.money_parse, ledger_jobs.dedup_latest, ledger_jobs.ledger_snapshot_changes,
@@ -49,10 +51,10 @@ JOBS = [
 PYTHON_ALLOWED = {"segment_standardize", "pnl_clean_gold", "chunk_embed", "retrieve_topk"}
 
 
-@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+@pytest.mark.parametrize("job", JOBS, ids=[getattr(j, "func", j).__name__ for j in JOBS])
 def test_no_pair_joins_and_no_row_udfs(spark, job):
     plan = _plan(job(spark, SMALL))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
-    if job.__name__ not in PYTHON_ALLOWED:
+    if getattr(job, "func", job).__name__ not in PYTHON_ALLOWED:
         assert "ArrowEvalPython" not in plan and "InPandas" not in plan

@@ -1,4 +1,4 @@
-"""Competition ranks ('1 + number of strictly better rows') without a single-partition window."""
+"""Competition ranks ('1 + number of strictly better rows') for top-k reports."""
 
 from __future__ import annotations
 
@@ -9,19 +9,9 @@ from pyspark.sql import functions as F
 def top_k_with_rank(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank by ``value`` descending is at most ``k``; ties all kept; null values dropped.
 
-    The k-th largest value is found with a distributed top-k (TakeOrderedAndProject) and comes back
-    as one scalar; every row at or above it qualifies. Ranks are then computed over the at most k
-    distinct qualifying values, a bounded table, and joined back by value.
+    One plan computes, ranks and filters, so every value is computed once. Spark applies the limit
+    on ranks within each partition first; only those rows meet in one task.
     """
     ranked = df.where(F.col(value).isNotNull())
-    top = ranked.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).first()[0]
-    if top is None:
-        return ranked.withColumn(rank_col, F.lit(None).cast("int")).where(F.lit(False))
-    keep = ranked.where(F.col(value) >= F.lit(top))
-    values = keep.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    # At most k distinct values qualify, so this ordered window is over a bounded table.
-    w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    values = values.withColumn(
-        rank_col, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")
-    ).drop("_n")
-    return keep.join(F.broadcast(values), value)
+    rank = F.rank().over(Window.orderBy(F.col(value).desc()))
+    return ranked.withColumn(rank_col, rank).where(F.col(rank_col) <= k)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import numbers, text
-from tickerlake.functions.joins import sized_broadcast
 
 # Extracted field -> label of its line in the filing text.
 FILING_FIELDS = [
@@ -102,7 +101,7 @@ def latest_annual_figures(docs: DataFrame) -> DataFrame:
     latest = latest_filing(docs.where(F.col("doc_type") == ANNUAL_FORM).select(
         "doc_id", "ticker", "doc_type", "period", "received_at"
     )).select("doc_id")
-    chosen = docs.join(sized_broadcast(latest), "doc_id", "left_semi")
+    chosen = docs.join(latest, "doc_id", "left_semi")
     return field_extract(chosen)
 
 
@@ -154,7 +153,7 @@ def ticker_filings_join(prices: DataFrame, docs: DataFrame) -> DataFrame:
     filings = field_extract(docs.where((F.col("doc_type") == ANNUAL_FORM) & F.col("ticker").isNotNull()))
     filings = filings.select(F.col("ticker").alias("_t"), "doc_id", "period", "total_revenue")
     p = prices.select("date", "company_name", "price_close")
-    j = p.join(sized_broadcast(filings), p.company_name == filings._t, "inner")
+    j = p.join(filings, p.company_name == filings._t, "inner")
     return j.select("date", "company_name", "price_close", "doc_id", "period", "total_revenue")
 
 
@@ -163,7 +162,7 @@ def max_close_with_filing(prices: DataFrame, docs: DataFrame, tickers: DataFrame
     covered = tickers.select("ticker").distinct()
     filed = docs.where(F.col("doc_type") == ANNUAL_FORM).select("ticker").distinct().withColumn("has_filing", F.lit(True))
     highs = (
-        prices.join(sized_broadcast(covered.withColumnRenamed("ticker", "company_name")), "company_name", "left_semi")
+        prices.join(covered.withColumnRenamed("ticker", "company_name"), "company_name", "left_semi")
         .groupBy("company_name").agg(F.max("price_close").alias("_max"))
         .withColumnRenamed("company_name", "ticker")
     )

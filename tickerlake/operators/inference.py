@@ -50,7 +50,7 @@ def batch_infer(
                     errors.extend([None] * len(chunk))
                 except Exception as e:  # a failed call marks its rows, the job goes on
                     replies.extend([None] * len(chunk))
-                    errors.extend([f"{type(e).__name__}: {e}"[:500]] * len(chunk))
+                    errors.extend([f"{type(e).__name__}: {e}"] * len(chunk))
             yield pd.DataFrame({key: pdf[key], "prompt": pdf["prompt"], "reply": replies, "error": errors})
 
     raw = prompts.mapInPandas(run, f"{key} {key_type}, prompt string, reply string, error string")

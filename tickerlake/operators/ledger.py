@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tickerlake.functions import numbers
-from tickerlake.functions.joins import sized_broadcast
 
 LEDGER_COLUMNS = ["Row_Id", "Entity", "Business_Segment", "Region", "Period", "Revenue", "Updated_At", "Comment"]
 CHANGE_VALUE_COLUMNS = ["Entity", "Business_Segment", "Region", "Period", "Revenue"]
@@ -292,7 +291,7 @@ def pnl_clean_gold(ledger: DataFrame, aliases: dict[str, list[str]] | None = Non
     # those left after deduplication, so the dedup aggregate is not computed twice.
     spellings = ledger.select("Business_Segment").distinct()
     mapping = segment_mapping(spellings, "Business_Segment", aliases)
-    mapped = lines.join(sized_broadcast(mapping), lines.Business_Segment.eqNullSafe(mapping.Business_Segment), "left")
+    mapped = lines.join(mapping, lines.Business_Segment.eqNullSafe(mapping.Business_Segment), "left")
     return mapped.groupBy("segment", "Period", "currency").agg(
         F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
         F.count(F.lit(1)).alias("lines"),

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.joins import sized_broadcast
 from tickerlake.functions.ranking import top_k_with_rank
 
 PRICE_COLUMNS = [
@@ -65,7 +64,7 @@ def fundamentals_attach(prices: DataFrame, fundamentals: DataFrame) -> DataFrame
         F.col("ticker").alias("_ticker"), *[F.col(s).alias(t) for s, t in FUNDAMENTAL_COLUMNS]
     )
     base = prices.select("date", "company_name", "price_open", "price_close", "volume")
-    joined = base.join(sized_broadcast(snap), base.company_name == snap._ticker, "left")
+    joined = base.join(snap, base.company_name == snap._ticker, "left")
     return joined.select(
         "date", "company_name", "price_open", "price_close", "volume",
         F.col("pe_trailing").cast("double"), F.col("pe_forward").cast("double"),
@@ -130,16 +129,16 @@ FROM daily_prices
 """
 
 
-def ticker_day_conflicts(prices: DataFrame, value: str, tickers: list[str] | None = None) -> DataFrame:
-    """(date, company_name) pairs whose rows carry more than one distinct non-null ``value``."""
+def ticker_day_conflicts(prices: DataFrame, tickers: list[str] | None = None) -> DataFrame:
+    """Ticker-days whose rows differ in any column, with their lowest and highest row."""
     rows = prices.where(F.col("date").isNotNull())
     if tickers is not None:
         rows = rows.where(F.col("company_name").isin(tickers))
+    row = F.struct(*[c for c in prices.columns if c not in ("date", "company_name")])
     return (
         rows.groupBy("date", "company_name")
-        .agg(F.count_distinct(value).alias("distinct_values"), F.max(value).alias("kept_value"))
-        .where(F.col("distinct_values") > 1)
-        .withColumn("column", F.lit(value))
+        .agg(F.count("*").alias("rows"), F.min(row).alias("lowest"), F.max(row).alias("highest"))
+        .where("rows > 1 and not (lowest <=> highest)")
     )
 
 
@@ -175,15 +174,14 @@ def price_quality_check(prices: DataFrame) -> DataFrame:
     A ticker-day conflicts when its rows are not all identical in every column (nulls equal).
     Two aggregations only: rows per (ticker, day) with their distinct row images, then per ticker.
     """
-    image = F.xxhash64(*[F.col(c) for c in prices.columns])
-    exact = F.to_json(F.struct(*[F.col(c) for c in prices.columns]))
+    row = F.struct(*prices.columns)
     per_day = (
         prices.groupBy("company_name", "date")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.col("price_close").isNull().cast("long")).alias("null_closes"),
-            F.min(F.struct(image.alias("h"), exact.alias("j"))).alias("lo"),
-            F.max(F.struct(image.alias("h"), exact.alias("j"))).alias("hi"),
+            F.min(row).alias("lo"),
+            F.max(row).alias("hi"),
         )
     )
     return per_day.groupBy("company_name").agg(
@@ -191,7 +189,7 @@ def price_quality_check(prices: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).alias("null_dates"),
         F.sum("null_closes").alias("null_closes"),
         F.count_if(F.col("date").isNotNull() & (F.col("n") > 1)).alias("repeated_days"),
-        F.count_if(F.col("date").isNotNull() & (F.col("n") > 1) & (F.col("lo") != F.col("hi"))).alias(
+        F.count_if(F.col("date").isNotNull() & (F.col("n") > 1) & ~F.col("lo").eqNullSafe(F.col("hi"))).alias(
             "conflicting_days"
         ),
     )

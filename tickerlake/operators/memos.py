@@ -19,7 +19,7 @@ CITATION = r"\[[A-Za-z][A-Za-z ]*, [0-9]{2}:[0-9]{2}:[0-9]{2}\]"
 
 
 def _fmt(c, digits: int = 2):
-    return F.coalesce(F.format_number(c, digits), F.lit("n/a"))
+    return F.coalesce(F.format_number(c, digits), F.lit("NA"))
 
 
 def _lines_per_key(df: DataFrame, keys: list[str], order, line, name: str) -> DataFrame:
@@ -54,15 +54,17 @@ def memo_assemble(
     theme_rows = _lines_per_key(
         themes, ["doc_id"], F.col("theme"),
         F.concat(F.lit("- "), F.col("theme"), F.lit(" ("), F.col("turns").cast("string"), F.lit(" turns) "),
-                 F.array_join(F.slice("citations", 1, 3), " ")),
+                 F.array_join("citations", " ")),
         "theme_lines",
     )
     g = guidance.withColumn("idx", period_index("period"))
-    latest_g = g.groupBy("ticker", "period", "metric").agg(F.max(F.struct("estimate_id", "midpoint", "vs_consensus")).alias("x"))
+    latest_g = g.groupBy("ticker", "period", "metric").agg(F.max(F.struct("estimate_id", "midpoint", "vs_consensus", "implied_yoy", "implied_qoq")).alias("x"))
     guide_rows = _lines_per_key(
         latest_g, key, F.col("metric"),
         F.concat(F.lit("- "), F.col("metric"), F.lit(" guidance midpoint "), _fmt(F.col("x.midpoint")),
-                 F.lit(", vs consensus "), _fmt(F.col("x.vs_consensus"))),
+                 F.lit(", vs consensus "), _fmt(F.col("x.vs_consensus")),
+                 F.lit(", implied YoY "), _fmt(F.col("x.implied_yoy") * 100, 1),
+                 F.lit("%, implied QoQ "), _fmt(F.col("x.implied_qoq") * 100, 1), F.lit("%")),
         "guide_lines",
     ).withColumnRenamed("period", "guide_period")
     flag_rows = _lines_per_key(
@@ -96,7 +98,7 @@ def memo_assemble(
     )
     table = F.concat(
         F.lit("| Metric | Reported | Consensus | Beat/Miss | YoY % | QoQ % |\n|---|---|---|---|---|---|\n"),
-        block(F.col("score_lines"), "| n/a | n/a | n/a | NA | n/a | n/a |"),
+        block(F.col("score_lines"), "| NA | NA | NA | NA | NA | NA |"),
     )
     memo = F.concat_ws(
         "\n\n",
@@ -112,13 +114,15 @@ def memo_assemble(
 
 def memo_check(memos: DataFrame) -> DataFrame:
     """Pass or fail per memo and checkable guideline: total words, summary words, the six headers
-    in order, a Markdown table, bullets and well-formed citations. One row per (doc_id, guideline)."""
+    in order, a Markdown table, bullets, well-formed citations, NA for missing figures and implied
+    growth beside each guidance midpoint. One row per (doc_id, guideline)."""
     words = F.size(F.filter(F.split(F.col("memo"), r"\s+", -1), lambda w: w != ""))
     summary = F.regexp_extract("memo", r"(?s)## Summary\n\n(.*?)\n\n## ", 1)
     summary_words = F.size(F.filter(F.split(summary, r"\s+", -1), lambda w: w != ""))
     headers = "(?s)" + ".*".join(f"## {s}" for s in SECTIONS)
     cites = F.regexp_extract_all("memo", F.lit(r"\[[^\]\n]*:[0-9]{2}:[0-9]{2}\]"), 0)
     good_cites = F.forall(cites, lambda c: c.rlike("^" + CITATION + "$"))
+    guidance = F.regexp_extract_all("memo", F.lit(r"(?m)^- .* guidance midpoint .*$"), 0)
     rules = [
         ("max_words", words <= MAX_WORDS),
         ("summary_words", (summary_words <= MAX_SUMMARY_WORDS) & (summary != "")),
@@ -126,6 +130,8 @@ def memo_check(memos: DataFrame) -> DataFrame:
         ("has_table", F.col("memo").rlike(r"(?m)^\|.*\|\n\|[-| ]+\|$")),
         ("has_bullets", F.col("memo").rlike(r"(?m)^- ")),
         ("citation_format", good_cites),
+        ("missing_as_na", ~F.lower("memo").contains("n/a")),
+        ("guidance_growth", F.forall(guidance, lambda g: g.rlike("implied YoY .*implied QoQ "))),
     ]
     checks = F.array(*[
         F.struct(F.lit(name).alias("guideline"), F.coalesce(rule, F.lit(False)).alias("passed")) for name, rule in rules

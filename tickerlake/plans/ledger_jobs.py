@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.operators import ledger
 from tickerlake.sources.catalog import point_table, table_overwrite
@@ -60,16 +61,16 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_ledger_table(spark: SparkSession, table: str, changes: DataFrame) -> tuple[DataFrame, bool]:
     """Apply the change feed to the named ledger table; returns (table, whether anything changed).
 
-    When every newest change is already present in the table the run is a no-op and nothing is
-    written. Otherwise the merged ledger is written as a new version and the table repointed.
+    When every changed line is in the table once, as its newest change, the run is a no-op and
+    nothing is written. Otherwise the merged ledger is written as a new version and the table repointed.
     """
     current = spark.table(table)
     newest = ledger.changes_as_lines(ledger.dedup_latest(changes))
-    cond = None
-    for c in ledger.LEDGER_COLUMNS:
-        e = newest[c].eqNullSafe(current[c])
-        cond = e if cond is None else cond & e
-    pending = newest.join(current, cond, "left_anti")
+    line = F.struct(*ledger.LEDGER_COLUMNS)
+    wanted = newest.select("Row_Id", line.alias("wanted"))
+    held = current.join(wanted.select("Row_Id"), "Row_Id", "left_semi").groupBy("Row_Id")
+    held = held.agg(F.count("*").alias("n"), F.max(line).alias("held"))
+    pending = wanted.join(held, "Row_Id", "left").where("n is null or n > 1 or not (held <=> wanted)")
     if pending.limit(1).count() == 0:
         return current, False
     merged = ledger.merge_upsert(current.select(*ledger.LEDGER_COLUMNS), newest, ["Row_Id"])

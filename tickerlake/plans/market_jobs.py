@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import market
 from tickerlake.sources import layout
+from tickerlake.sources.catalog import table_overwrite
 from tickerlake.sources.files import csv_export
 from tickerlake.workspace import read_table, run_folder
 
@@ -43,18 +44,20 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pivot_job(spark: SparkSession, data_dir: str, value: str, proceed: bool) -> DataFrame:
     prices = read_table(spark, data_dir, "daily_prices")
     tickers = coverage_tickers(spark, data_dir)
-    conflicts = market.ticker_day_conflicts(prices, value, tickers)
+    conflicts = market.ticker_day_conflicts(prices, tickers)
     guard_conflicts(conflicts, proceed, run_folder(spark, f"{value}_pivot_conflicts"))
     return market.price_pivot(prices, tickers, value)
 
 
-def close_pivot(spark: SparkSession, data_dir: str, proceed: bool = True) -> DataFrame:
-    """Date-by-ticker closes for the covered companies; conflicting ticker-days are reported."""
+def close_pivot(spark: SparkSession, data_dir: str, proceed: bool = False) -> DataFrame:
+    """Date-by-ticker closes for the covered companies; conflicting ticker-days are
+    reported, and refused unless told to ``proceed``."""
     return _pivot_job(spark, data_dir, "price_close", proceed)
 
 
-def volume_pivot(spark: SparkSession, data_dir: str, proceed: bool = True) -> DataFrame:
-    """Date-by-ticker volumes for the covered companies; conflicting ticker-days are reported."""
+def volume_pivot(spark: SparkSession, data_dir: str, proceed: bool = False) -> DataFrame:
+    """Date-by-ticker volumes for the covered companies; conflicting ticker-days are
+    reported, and refused unless told to ``proceed``."""
     return _pivot_job(spark, data_dir, "volume", proceed)
 
 
@@ -78,7 +81,7 @@ def dashboard_export(
     by: str = "price_close",
     ascending: bool = False,
     out_path: str | None = None,
-    proceed: bool = True,
+    proceed: bool = False,
 ) -> DataFrame:
     """Filter, sort with nulls last, and export the view as one CSV file with a header.
 
@@ -88,9 +91,9 @@ def dashboard_export(
     prices = read_table(spark, data_dir, "daily_prices")
     view = market.ticker_filter(prices, tickers or DASHBOARD_TICKERS, start, end)
     out_path = out_path or run_folder(spark, "dashboard_export")
-    guard_conflicts(market.ticker_day_conflicts(view, "price_close"), proceed)
+    guard_conflicts(market.ticker_day_conflicts(view), proceed)
     ordered = market.sorted_view(view, by, ascending)
-    csv_export(ordered, out_path)
+    csv_export(ordered, out_path, single_file=True)
     return ordered
 
 
@@ -154,26 +157,21 @@ def ticker_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.ticker_normalize(read_table(spark, data_dir, "price_history"))
 
 
-def price_table_load(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+def price_table_load(spark: SparkSession, data_dir: str, table: str = "market.daily_prices") -> DataFrame:
     """Landed history plus fundamentals to the stored price table, replaced whole.
 
-    Writes the table partitioned by year, reads its row count back from storage and stores the
-    per-ticker summary beside it. Returns the stored table.
+    Rows and schema of ``table`` are replaced; the per-ticker summary, with the row count read back
+    from storage, replaces ``<table>_summary``. A null ticker fails the load before anything is
+    replaced. Returns the stored table.
     """
     history = read_table(spark, data_dir, "price_history")
     fundamentals = read_table(spark, data_dir, "fundamentals")
     loaded = market.fundamentals_attach(market.ticker_normalize(history), fundamentals)
-    base = table_path or run_folder(spark, "price_table")
-    # Stored by year so that date filters prune whole folders at scale. Spark writes every Parquet
-    # column as optional, so the non-null symbol is enforced by the load itself: a null ticker
-    # fails the job before anything is replaced.
-    loaded.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(
-        f"{base}/daily_prices"
-    )
-    stored = spark.read.parquet(f"{base}/daily_prices").select(*market.PRICE_COLUMNS)
-    rows = stored.count()
-    summary = market.ticker_summary(stored).withColumn("table_rows", F.lit(rows))
-    summary.write.mode("overwrite").parquet(f"{base}/daily_prices_summary")
+    # Rows of a ticker lie together, so that filters on tickers and dates skip row groups.
+    ordered = loaded.repartitionByRange("company_name", "date").sortWithinPartitions("company_name", "date")
+    stored = table_overwrite(ordered.select(*market.PRICE_COLUMNS), table, "Daily prices with current fundamentals")
+    summary = market.ticker_summary(stored).withColumn("table_rows", F.lit(stored.count()))
+    table_overwrite(summary, f"{table}_summary", "Price summary per ticker")
     return stored
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,7 +94,7 @@ def document_parse(
                     pages = decoder(bytes(content))
                     out.extend((path, i + 1, p, None) for i, p in enumerate(pages))
                 except Exception as e:  # one bad file is an error row, not a failed job
-                    out.append((path, None, None, f"{type(e).__name__}: {e}"[:1000]))
+                    out.append((path, None, None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(out, columns=["path", "page", "text", "error"]).astype({"page": "Int32"})
 
     return files.select("path", "content").mapInPandas(parse, PAGE_SCHEMA)
@@ -142,28 +143,48 @@ def csv_quarantine(spark: SparkSession, path: str, columns: list[str], multiline
     )
 
 
+def _rows_per_file(rows: DataFrame, *values: Column) -> dict[str, int]:
+    counted = rows.select(F.input_file_name().alias("file"), *values).groupBy("file")
+    counted = counted.agg(F.count("*").alias("n"), *[F.max(v) for v in ("read",) if values])
+    return {r.file: r.n for r in counted.collect()}
+
+
 def history_union(
     spark: SparkSession, sources: dict[str, str], schema: T.StructType, key: str = "ticker"
 ) -> tuple[DataFrame, DataFrame]:
-    """Stack per-ticker datasets in one multi-path scan, keeping duplicates; corrupt files are
-    skipped by the reader instead of failing the job. Returns (rows, skipped) where skipped lists
-    inputs that gave no rows with the reason."""
-    paths = list(sources.values())
+    """Stack per-ticker datasets in one multi-path scan, keeping duplicates.
+
+    Missing paths and corrupt files don't fail the job. Returns (rows, skipped): ``skipped`` has a
+    row with the reason for every input that is missing or empty and for every file that can't be
+    read in full, also where other files of the same input are good. The file list and one count
+    per file come to the driver, never rows.
+    """
+    scans, skipped = {}, []
+    for name, path in sources.items():
+        try:
+            scans[name] = spark.read.schema(schema).parquet(path).inputFiles()
+        except AnalysisException as e:
+            skipped.append((name, path, f"missing: {e.getCondition()}"))
+    paths = [sources[name] for name in scans]
     rows = (
         spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
         .parquet(*paths)
         if paths else spark.createDataFrame([], schema)
     )
-    seen = {r[0] for r in rows.select(key).distinct().collect()}
-    skipped = []
-    for name, p in sources.items():
-        if name in seen:
-            continue
-        try:
-            n = spark.read.schema(schema).parquet(p).count()
-            skipped.append((name, p, "empty" if n == 0 else "rows under another key"))
-        except Exception as e:  # unreadable input: reported, not fatal
-            skipped.append((name, p, f"unreadable: {type(e).__name__}: {str(e).splitlines()[0][:300]}"))
+    if paths:
+        stated = _rows_per_file(rows)  # from the files' footers
+        read = _rows_per_file(rows, F.xxhash64(*rows.columns).alias("read"))  # from their contents
+        for name, files in scans.items():
+            for file in files:
+                if read.get(file, 0) < stated.get(file, 0):
+                    skipped.append((name, file, f"unreadable: {read.get(file, 0)} of {stated[file]} rows read"))
+                elif file not in stated:
+                    try:
+                        spark.read.schema(schema).parquet(file).count()
+                    except Exception as e:  # reported, not fatal
+                        skipped.append((name, file, f"unreadable: {type(e).__name__}: {str(e).splitlines()[0]}"))
+            if not any(read.get(file) for file in files) and not any(s[0] == name for s in skipped):
+                skipped.append((name, sources[name], "empty"))
     report = spark.createDataFrame(skipped, f"{key} string, path string, reason string")
     return rows, report
 
@@ -180,7 +201,7 @@ def csv_batch_ingest(spark: SparkSession, sources: dict[str, str], database: str
     return spark.createDataFrame(out, "table_name string, rows bigint")
 
 
-def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
+def csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a view as CSV with a header and no index column, quoting where needed with doubled
     quotes. ``single_file`` keeps the view's row order in one file (for bounded, user-facing views);
     otherwise each ordered partition becomes one file."""

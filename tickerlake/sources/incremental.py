@@ -1,7 +1,8 @@
 """Incremental extraction: only new or changed documents are extracted, then upserted.
 
-A processed-document log keeps (doc_id, content hash). A document is extracted when its id and
-hash pair is not in the log, so an edited document is re-extracted and an unchanged one is not.
+A log keeps the hash of each document as it was last extracted. A document is extracted when its
+hash differs from that one, so an edited or reverted document is re-extracted and an unchanged one
+is not.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def refresh_extracted(spark: SparkSession, docs: DataFrame, name: str) -> tuple[
     """Extract new and changed documents of ``docs`` into table ``name`` (upsert by doc_id) and log
     them in ``name + '_processed'``. Returns (extracted table, number of documents extracted)."""
     log_name = f"{name}_processed"
-    hashed = docs.withColumn("content_hash", F.sha2(F.col("text"), 256))
+    hashed = docs.withColumn("content_hash", F.sha2(F.to_json(F.struct("text", "ticker", "doc_type", "period")), 256))
     if spark.catalog.tableExists(log_name):
         log = spark.table(log_name)
         todo = hashed.join(log, ["doc_id", "content_hash"], "left_anti")
@@ -38,7 +39,8 @@ def refresh_extracted(spark: SparkSession, docs: DataFrame, name: str) -> tuple[
     table = write_version(merged, name)
     processed = todo.select("doc_id", "content_hash")
     if spark.catalog.tableExists(log_name):
-        processed = spark.table(log_name).unionByName(processed)
+        older = spark.table(log_name).join(processed, "doc_id", "left_anti")
+        processed = older.unionByName(processed)
     write_version(processed, log_name)
     return table, n
 

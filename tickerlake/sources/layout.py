@@ -9,40 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _ordered_code(df: DataFrame, col: str, bits: int) -> Column:
-    """An order-preserving integer code of ``bits`` bits for one column (nulls as 0)."""
-    dtype = df.schema[col].dataType
-    top = (1 << bits) - 1
-    if isinstance(dtype, T.StringType):
-        # The first two bytes keep the text order of prefixes.
-        prefix = F.substring(F.encode(F.coalesce(F.col(col), F.lit("")), "UTF-8"), 1, 2)
-        code = F.conv(F.rpad(F.hex(prefix), 4, "0"), 16, 10).cast("long")
-        return F.shiftright(code, 16 - bits) if bits < 16 else code
-    if isinstance(dtype, T.DateType):
-        value = F.datediff(F.col(col), F.lit("1970-01-01").cast("date")).cast("double")
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        value = F.unix_micros(F.col(col).cast("timestamp")).cast("double")
-    else:
-        value = F.col(col).cast("double")
-    lo, hi = df.agg(F.min(value), F.max(value)).first()
-    if lo is None or hi is None or hi == lo:
-        return F.lit(0).cast("long")
-    scaled = F.floor((value - F.lit(lo)) / F.lit(hi - lo) * top).cast("long")
-    return F.coalesce(scaled, F.lit(0).cast("long"))
-
-
-def zorder_key(df: DataFrame, cols: list[str], bits: int = 16) -> Column:
-    """Interleave the bits of each column's ordered code into one long (Morton order)."""
-    codes = [_ordered_code(df, c, bits) for c in cols]
-    m = len(cols)
+
+
+# Rows from which the bucket boundaries are taken. They shape the layout only, never the rows.
+SAMPLED_ROWS = 20_000
+
+
+def zorder_key(df: DataFrame, cols: list[str], bits: int = 6) -> Column:
+    """Interleave the bits of each column's quantile bucket into one long (Morton order).
+
+    Every column is cut into up to ``2**bits`` buckets of about equal numbers of rows, so that each
+    of its bits halves the rows, whatever its type or spread. Nulls are in the first bucket.
+    """
+    share = min(1.0, SAMPLED_ROWS / max(df.count(), 1))
+    sample = df.select(*cols).sample(share, seed=7).collect()
     key = F.lit(0).cast("long")
-    for j in range(bits):
-        for i, code in enumerate(codes):
-            bit = F.shiftright(code, j).bitwiseAND(F.lit(1))
-            key = key.bitwiseOR(F.shiftleft(bit, j * m + i))
+    for i, col in enumerate(cols):
+        values = sorted(row[col] for row in sample if row[col] is not None)
+        cuts = [values[len(values) * k >> bits] for k in range(1, 1 << bits)] if values else []
+        passed = [F.when(F.col(col) >= F.lit(cut), 1).otherwise(0) for cut in cuts]
+        bucket = sum(passed, F.lit(0))
+        for j in range(bits):
+            bit = F.shiftright(bucket, j).bitwiseAND(F.lit(1)).cast("long")
+            key = key.bitwiseOR(F.shiftleft(bit, j * len(cols) + i))
     return key
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +25,9 @@ def infer_csv_schema(spark: SparkSession, folder: str, schema_file: str | None =
         try:
             text = "".join(r[0] for r in spark.read.text(schema_file).collect())
             return T.StructType.fromJson(json.loads(text))
-        except Exception:  # no stored schema yet
-            pass
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
     inferred = (
         spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(folder).schema
