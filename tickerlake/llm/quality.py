@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm import anchors as an
-from tickerlake.llm.common import letter_words
+from tickerlake.llm.common import letter_words, stored
 from tickerlake.llm.repeated_windows import covered
 
 # Kinds of characters, told from the first UTF-8 byte; later bytes of a character don't count.
@@ -76,7 +76,8 @@ def fit_references(
 
     counts = rows.mapInArrow(count_classes, "lang string, counts array<long>")
     totals = counts.groupBy("lang").agg(*[F.sum(F.col("counts")[k]).alias(c) for k, c in enumerate(_CLASSES)])
-    every = F.lit(sum(F.col(c) for c in _CLASSES))
+    totals = stored(totals, "character_totals")
+    every = sum(F.col(c) for c in _CLASSES)
     most = totals.agg(F.sum(every)).first()[0] or 0
     kept = totals.where(every >= max(smallest * most, 1)).collect()
     languages = sorted(r.lang for r in kept)
