@@ -358,3 +358,42 @@ UNION ALL SELECT ticker, period, 'inventory_build', 'red', inventory_days, p_inv
 UNION ALL SELECT ticker, period, 'better_cash_conversion', 'green', cc, p_cc FROM j WHERE cc > p_cc
 UNION ALL SELECT ticker, period, 'guidance_cut', 'red', value_now, value_prior FROM cuts
 """
+
+
+def guidance_outcome(estimates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each guided figure beside what was then reported: above, within or below the range.
+
+    The guidance published last counts, among those that state a figure; the ends belong to the
+    range. Restated figures count with their latest value. Without a reported figure the outcome is
+    NA and the surprise null.
+    """
+    key = ["ticker", "period", "metric"]
+    parsed = {k: v.alias(k) for k, v in guidance_parse(F.col("range_text")).items()}
+    ranges = estimates.where("kind = 'guidance'").select("estimate_id", "published_at", *key, *parsed.values())
+    ranges = ranges.withColumn("midpoint", (F.col("low") + F.col("high")) / 2).where("midpoint is not null")
+    last = F.max(F.struct("published_at", "estimate_id", "low", "high", "midpoint")).alias("g")
+    reported = company_facts(facts).select(*key, F.col("value").alias("reported"))
+    outcome = (
+        F.when(F.col("reported").isNull(), "NA")
+        .when(F.col("reported") > F.col("g.high"), "above")
+        .when(F.col("reported") < F.col("g.low"), "below")
+        .otherwise("within")
+    )
+    surprise = F.when(F.col("g.midpoint") != 0, F.try_divide("reported", F.col("g.midpoint")) - 1)
+    return ranges.groupBy(*key).agg(last).join(reported, key, "left").select(
+        *key, "g.estimate_id", "g.low", "g.high", "g.midpoint", "reported",
+        outcome.alias("outcome"), surprise.alias("surprise"),
+    )
+
+
+GUIDANCE_OUTCOME_SQL = f"""
+WITH g AS (SELECT m.*, row_number() OVER (PARTITION BY m.ticker, m.period, m.metric
+                                          ORDER BY e.published_at DESC, m.estimate_id DESC) AS rn
+           FROM ({GUIDANCE_MATH_SQL}) m JOIN estimates e USING (estimate_id) WHERE m.midpoint IS NOT NULL),
+f AS (SELECT * FROM ({CURRENT_FACTS_SQL}) WHERE segment IS NULL)
+SELECT g.ticker, g.period, g.metric, g.estimate_id, g.low, g.high, g.midpoint, f.value AS reported,
+       CASE WHEN f.value IS NULL THEN 'NA' WHEN f.value > g.high THEN 'above' WHEN f.value < g.low THEN 'below'
+            ELSE 'within' END AS outcome,
+       f.value / nullif(g.midpoint, 0) - 1 AS surprise
+FROM g LEFT JOIN f ON f.ticker = g.ticker AND f.period = g.period AND f.metric = g.metric WHERE g.rn = 1
+"""

@@ -536,3 +536,47 @@ SELECT CAST(h.Date AS DATE) AS date, h.ticker AS company_name, round_even(h.Open
        f.forwardPE AS pe_forward, f.enterpriseToEbitda AS ev_ebitda, f.marketCap AS market_cap, f.beta
 FROM price_history h LEFT JOIN fundamentals f ON f.ticker = h.ticker
 """
+
+
+def call_price_reaction(calls: DataFrame, prices: DataFrame) -> DataFrame:
+    """Last close before each earnings call, first close after it, and the change between them.
+
+    The call's own day counts on neither side, as its hour is unknown. Calls and closes of a ticker
+    are read once in date order and once in reverse, each call taking the nearest close so far; no
+    call is paired with all prices. A side without a close is null.
+    """
+    days = (
+        prices.where("date is not null and price_close is not null")
+        .join(calls.select(F.col("ticker").alias("company_name")).distinct(), "company_name", "left_semi")
+        .groupBy(F.col("company_name").alias("ticker"), F.unix_date("date").alias("day"))
+        .agg(F.max("price_close").alias("close"))
+    )
+    held = F.struct("doc_id", "period", "call_date").alias("call")
+    events = calls.select("ticker", F.unix_date("call_date").alias("day"), F.lit(None).cast("double").alias("close"), held)
+    events = events.unionByName(days, allowMissingColumns=True)
+    nearest = F.last(F.when(F.col("close").isNotNull(), F.struct("day", "close")), ignorenulls=True)
+    earlier = Window.partitionBy("ticker").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("ticker").orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+    found = events.withColumns({"before": nearest.over(earlier), "after": nearest.over(later)}).where("call is not null")
+    change = F.when(F.col("before.close") != 0, F.try_divide("after.close", "before.close") - 1)
+    return found.select(
+        "call.doc_id", "ticker", "call.period", "call.call_date",
+        F.date_from_unix_date("before.day").alias("before_date"), F.col("before.close").alias("close_before"),
+        F.date_from_unix_date("after.day").alias("after_date"), F.col("after.close").alias("close_after"),
+        change.alias("reaction"),
+    )
+
+
+CALL_PRICE_REACTION_SQL = """
+WITH d AS (SELECT company_name AS ticker, date, max(price_close) AS close FROM daily_prices
+           WHERE date IS NOT NULL AND price_close IS NOT NULL GROUP BY ALL),
+b AS (SELECT c.doc_id, max(d.date) AS before_date FROM call_transcripts c JOIN d
+      ON d.ticker = c.ticker AND d.date < c.call_date GROUP BY 1),
+a AS (SELECT c.doc_id, min(d.date) AS after_date FROM call_transcripts c JOIN d
+      ON d.ticker = c.ticker AND d.date > c.call_date GROUP BY 1)
+SELECT c.doc_id, c.ticker, c.period, c.call_date, b.before_date, x.close AS close_before, a.after_date,
+       y.close AS close_after, y.close / nullif(x.close, 0) - 1 AS reaction
+FROM call_transcripts c LEFT JOIN b USING (doc_id) LEFT JOIN a USING (doc_id)
+LEFT JOIN d x ON x.ticker = c.ticker AND x.date = b.before_date
+LEFT JOIN d y ON y.ticker = c.ticker AND y.date = a.after_date
+"""

@@ -42,3 +42,7 @@ def signal_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.growth_vs_price(_facts(spark, data_dir), read_table(spark, data_dir, "daily_prices"))
+
+
+def guidance_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.guidance_outcome(read_table(spark, data_dir, "estimates"), _facts(spark, data_dir))

@@ -193,3 +193,9 @@ def price_zorder_rewrite(
     prices = read_table(spark, data_dir, "daily_prices")
     out_path = out_path or run_folder(spark, "zordered_prices")
     return layout.clustered_rewrite(prices, out_path, ["company_name", "date", "volume"], n_files, zorder=True)
+
+
+def call_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.call_price_reaction(
+        read_table(spark, data_dir, "call_transcripts"), read_table(spark, data_dir, "daily_prices")
+    )
