@@ -91,7 +91,7 @@ LICENCES = (
     ("zlib", "zlib", "zlib(?: libpng)? license", "zlib", "zlib net zlib license"),
     ("zpl-2", "zope", "zope public license", "zpl 2 [01]", "zope org resources license"),
     ("all-rights-reserved", "reserved", "all rights reserved", "licenseref proprietary", "copyright gov title17"),
-)
+)
 
 # Ways to state a licence, from the surest to the loosest: how sure, and the wording.
 _FORMS = (
@@ -99,7 +99,7 @@ _FORMS = (
     (0.95, lambda name, spdx, url: f"(?:licen[cs]ed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of (?:the )?)?{name}"),
     (0.9, lambda name, spdx, url: url),
     (0.8, lambda name, spdx, url: name),
-)
+)
 
 # Lower-cases A to Z and turns everything between letters, digits and non-ASCII characters to blanks.
 _TO_WORDS = bytes(
@@ -167,7 +167,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kinds = {
         "n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(),
         "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64(),
-    }
+    }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules: dict[bytes, list[Rule]] = {}

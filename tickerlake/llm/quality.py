@@ -30,7 +30,7 @@ _BYTE_CLASS = np.array(
         else 7
         for b in range(256)
     ]
-)
+)
 # Lower-cases A to Z and turns everything between letters, digits and non-ASCII characters to blanks.
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)

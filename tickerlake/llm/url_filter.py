@@ -25,7 +25,7 @@ BLOCKED_TERMS = (
     "spam", "spam farm", "cheap pills", "online pharmacy", "weight loss", "casino", "free slots",
     "sports betting", "poker", "lottery", "xxx", "porn", "escorts", "adult chat", "payday loans",
     "replica watches", "essay writing", "click farm", "link exchange", "wp login php", "checkout",
-)
+)
 
 _RULES = "rule string, verdict string, pattern string, literals array<string>"
 
