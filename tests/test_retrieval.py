@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.conftest import SMALL
+from tests.conftest import DATA_ROOT, SMALL
 from tickerlake.operators import ledger, retrieval
 from tickerlake.plans import research_jobs
 from tickerlake.workspace import read_table
@@ -136,3 +137,13 @@ def test_batch_infer_records_errors_per_row(spark):
     assert got[1] == ("neutral", None)
     assert got[2][0] is None and got[2][1] == "reply is not valid JSON"
     assert got[3][0] is None and "model unavailable" in got[3][1]
+
+
+def test_probed_search_finds_most_of_the_exact_hits(spark, tmp_path):
+    folder, path = os.path.join(DATA_ROOT, "sf0.01"), str(tmp_path / "index")
+    index = research_jobs.knowledge_index_build(spark, folder, out_path=path)
+    hit = lambda rows: {(r.question_id, r.doc_id, r.chunk_index) for r in rows.where("found").collect()}
+    exact = hit(research_jobs.retrieve_topk(spark, folder))
+    probed = hit(research_jobs.retrieve_topk_probed(spark, folder, index_path=path))
+    assert len(exact & probed) >= 0.9 * len(exact)
+    assert index.select("cell").distinct().count() > 16

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,36 +41,45 @@ def centroid_training(spark: SparkSession, data_dir: str, n_cells: int = 16) ->
     return retrieval.centroid_table(spark, model)
 
 
+def index_cells(vectors: DataFrame) -> int:
+    """Cells for an index: the root of the number of vectors, so cells and their sizes grow alike."""
+    return max(16, math.isqrt(vectors.count()))
+
+
 def knowledge_index_build(
-    spark: SparkSession, data_dir: str, n_cells: int = 16, out_path: str | None = None
+    spark: SparkSession, data_dir: str, n_cells: int | None = None, out_path: str | None = None
 ) -> DataFrame:
     """Whole indexing job: corpus union, chunking, embedding, centroid training and the index
     written partitioned by cell, so a probe reads only the cells it needs."""
     out_path = out_path or run_folder(spark, "knowledge_index")
     vectors = stored_chunk_vectors(spark, data_dir, f"{out_path}/vectors")
-    model = retrieval.train_centroids(vectors, n_cells)
+    model = retrieval.train_centroids(vectors, n_cells or index_cells(vectors))
     retrieval.centroid_table(spark, model).write.mode("overwrite").parquet(f"{out_path}/centroids")
-    indexed = retrieval.assign_cells(vectors, model)
+    # A cell's vectors meet in one task and so in one file; Spark splits cells that are too large.
+    indexed = retrieval.assign_cells(vectors, model).hint("rebalance", "cell")
     indexed.write.mode("overwrite").partitionBy("cell").parquet(f"{out_path}/index")
     return spark.read.parquet(f"{out_path}/index")
 
 
-def vector_index_build(spark: SparkSession, data_dir: str, n_cells: int = 16) -> DataFrame:
+def vector_index_build(spark: SparkSession, data_dir: str, n_cells: int | None = None) -> DataFrame:
     """Assign every chunk vector to its nearest trained centroid and store the index by cell."""
     return knowledge_index_build(spark, data_dir, n_cells)
 
 
 def retrieve_topk_probed(
-    spark: SparkSession, data_dir: str, n_cells: int = 16, n_probe: int = 4, k: int = 5
+    spark: SparkSession, data_dir: str, index_path: str | None = None, probed: float = 0.45, k: int = 5
 ) -> DataFrame:
-    """Approximate top-k per question searching only its ``n_probe`` nearest index cells."""
-    out_path = run_folder(spark, "knowledge_index")
-    vectors = stored_chunk_vectors(spark, data_dir, f"{out_path}/vectors")
-    model = retrieval.train_centroids(vectors, n_cells)
-    retrieval.assign_cells(vectors, model).write.partitionBy("cell").parquet(f"{out_path}/index")
-    index = spark.read.parquet(f"{out_path}/index")
+    """Approximate top-k per question searching only the share ``probed`` of the index cells.
+
+    ``index_path`` is a folder written by ``knowledge_index_build``; without one an index is built.
+    """
+    if index_path is None:
+        index_path = run_folder(spark, "knowledge_index")
+        knowledge_index_build(spark, data_dir, out_path=index_path)
+    index = spark.read.parquet(f"{index_path}/index")
+    centroids = retrieval.read_centroids(spark.read.parquet(f"{index_path}/centroids"))
     return retrieval.retrieve_topk_probed(
-        read_table(spark, data_dir, "questions"), index, retrieval.unit_centroids(model), k=k, n_probe=n_probe
+        read_table(spark, data_dir, "questions"), index, centroids, k=k, n_probe=math.ceil(probed * len(centroids))
     )
 
 
