@@ -50,7 +50,7 @@ def test_blocked_top_k_equals_brute_force(spark):
     chunks = research_jobs.chunk_embed(spark, SMALL)
     qv = retrieval.question_vectors(questions)
     # Tiny blocks force many (question block, chunk block) tasks.
-    hits = retrieval.blocked_top_k(qv, chunks, 5, query_block=37, item_block=53)
+    hits = retrieval.best_k(retrieval.block_candidates(qv, chunks, 5, query_block=37, item_block=53), 5, "question_id")
     got = {}
     for r in hits.orderBy("question_id", "rank").collect():
         got.setdefault(r.question_id, []).append((r.doc_id, r.chunk_index))

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import market, research, retrieval
+from tickerlake.operators import companies, market, research, retrieval
 from tickerlake.plans.filing_jobs import corpus
 from tickerlake.workspace import read_table, run_folder
 
@@ -116,25 +116,59 @@ def feedback_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.feedback_rollup(read_table(spark, data_dir, "answer_log"), read_table(spark, data_dir, "questions"))
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def company_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cited passages for each company a question names, from that company's own documents."""
     questions = read_table(spark, data_dir, "questions")
-    coverage = read_table(spark, data_dir, "coverage")
-    routes = research.question_route(questions)
-    scope = research.scope_guard(questions, coverage)
+    scope = research.scope_guard(questions, read_table(spark, data_dir, "coverage"))
+    return companies.company_passages(questions, scope, corpus(spark, data_dir))
+
+
+def question_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and filing figures that questions ask for, per company, with the filing they come from."""
+    questions, coverage = read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "coverage")
+    return companies.question_figures(
+        questions, research.scope_guard(questions, coverage), coverage,
+        read_table(spark, data_dir, "daily_prices"), read_table(spark, data_dir, "filing_docs"),
+    )
+
+
+def position_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per covered company: price, debt, headwinds, revenue outlook and red flags side by side."""
+    tables = ["coverage", "daily_prices", "filing_docs", "call_transcripts", "reported_facts", "estimates"]
+    return companies.position_brief(*[read_table(spark, data_dir, t) for t in tables])
+
+
+def _snapshot(spark: SparkSession, data_dir: str, coverage: DataFrame) -> DataFrame:
     prices = read_table(spark, data_dir, "daily_prices")
-    covered = [r[0] for r in coverage.select("ticker").collect()]
-    snapshot = market.latest_snapshot(prices.where(F.col("company_name").isin(covered)))
-    asking = questions.join(routes.where(F.col("route").isin("qualitative", "both")).select("question_id"), "question_id", "left_semi")
-    hits = retrieval.retrieve_topk(asking, chunk_embed(spark, data_dir), k=5)
-    return research.evidence_combine(routes, scope, snapshot, hits), scope
+    covered = coverage.select(F.col("ticker").alias("company_name"))
+    return market.latest_snapshot(prices.join(covered, "company_name", "left_semi"))
+
+
+def _asking_for_documents(questions: DataFrame, routes: DataFrame) -> DataFrame:
+    return questions.join(routes.where(F.col("route").isin("qualitative", "both")), "question_id", "left_semi")
 
 
 def evidence_combine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _evidence(spark, data_dir)[0]
+    """Figures and passages per question; passages are the best of the whole corpus."""
+    questions, coverage = read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "coverage")
+    routes, scope = research.question_route(questions), research.scope_guard(questions, coverage)
+    hits = retrieval.retrieve_topk(_asking_for_documents(questions, routes), chunk_embed(spark, data_dir), k=5)
+    return research.evidence_combine(routes, scope, _snapshot(spark, data_dir, coverage), hits)
 
 
 def research_answer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole question job: scope check, route, figures and passages, and a cited answer per
-    question. Out-of-scope questions get a refusal naming the covered group."""
-    evidence, scope = _evidence(spark, data_dir)
+    """Whole question job: scope check, route, figures and passages, and a cited answer per question.
+
+    A question that names companies is answered from their own documents only, one about the whole
+    group from those of every covered company. Questions out of scope get a refusal."""
+    questions, coverage = read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "coverage")
+    routes, scope = research.question_route(questions), research.scope_guard(questions, coverage)
+    everyone = F.broadcast(coverage.agg(F.collect_set("ticker").alias("_all")))  # one row, one entry per covered company
+    searched = scope.join(everyone).select(
+        "question_id", F.when((F.size("companies") == 0) & F.col("names_group"), F.col("_all")).otherwise(F.col("companies")).alias("companies")
+    )
+    passages = companies.company_passages(_asking_for_documents(questions, routes), searched, corpus(spark, data_dir))
+    evidence = research.evidence_combine(
+        routes, scope, _snapshot(spark, data_dir, coverage), companies.best_passages(passages)
+    )
     return research.cited_answer(evidence, scope)
