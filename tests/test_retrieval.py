@@ -147,3 +147,15 @@ def test_probed_search_finds_most_of_the_exact_hits(spark, tmp_path):
     probed = hit(research_jobs.retrieve_topk_probed(spark, folder, index_path=path))
     assert len(exact & probed) >= 0.9 * len(exact)
     assert index.select("cell").distinct().count() > 16
+
+
+def test_answers_cite_only_documents_of_the_companies_asked_about(spark):
+    answers = research_jobs.research_answer_batch(spark, SMALL).collect()
+    owner = {r.doc_id: r.ticker for r in research_jobs.corpus(spark, SMALL).select("doc_id", "ticker").collect()}
+    covered = {r.ticker for r in read_table(spark, SMALL, "coverage").collect()}
+    cited = [r for r in answers if r.passages]
+    assert len(answers) == read_table(spark, SMALL, "questions").count() and cited
+    for r in cited:
+        assert len(r.passages) <= 5
+        assert {owner[int(p.split(":")[0])] for p in r.passages} <= (set(r.companies) or covered)
+    assert not any(r.passages for r in answers if not r.in_scope)
