@@ -79,13 +79,14 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from texts whose language is known.
 
-    About ``max_docs`` rows are used, picked by a hash of the text. Spark counts their words; the
-    ``max_words`` most frequent words and ``max_grams`` most frequent n-grams come to the driver, so
-    the model's size doesn't depend on the corpus. Rows with a null language or text teach nothing.
+    At most about ``max_docs`` different texts are used, picked by their hash; a text counts once,
+    however many copies it has, so a large group of copies can't outgrow that bound. Spark counts the
+    words; the ``max_words`` most frequent words and ``max_grams`` most frequent n-grams come to the
+    driver, so the model's size doesn't depend on the corpus. Rows with a null language or text teach nothing.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     share = min(1.0, max_docs / max(rows.count(), 1))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
     shares = {r.lang: r["count"] for r in picked.groupBy("lang").count().collect()}
     if not shares:
         return LanguageModel([], np.zeros(0), {}, {}, np.zeros((0, 0)))
