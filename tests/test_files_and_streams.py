@@ -194,3 +194,41 @@ def test_landing_with_quarantine_writes_three_tables(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.table("landing_test.t").collect()) == [("1", "2"), ("4", "5")]
     assert [r.raw_record for r in spark.table("landing_test.t_quarantine").collect()] == ["3"]
     assert {r.status: r["count"] for r in spark.table("landing_test.t_counts").collect()} == {"good": 2, "bad": 1}
+
+
+def test_messages_land_once_with_undecodable_ones_aside(spark, tmp_path):
+    schema = T.StructType([T.StructField("Revenue", T.StringType())])
+    rows = [(b"1", b'{"Revenue": "5"}', dt.datetime(2024, 1, 1)), (b"2", b"{oops", dt.datetime(2024, 1, 1))]
+    messages = spark.createDataFrame(rows, "key binary, value binary, timestamp timestamp")
+    messages.write.parquet(str(tmp_path / "bus"))
+    stream = spark.readStream.schema(messages.schema).parquet(str(tmp_path / "bus"))
+    for _ in range(2):
+        changes.stream_message_land(stream, schema, str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
+    landed = {r.status: (r.Row_Id, r.Revenue, r.value) for r in spark.read.parquet(str(tmp_path / "t")).collect()}
+    assert landed == {"good": ("1", "5", None), "bad": (None, None, b"{oops")}
+
+
+def test_compacted_change_log_keeps_the_newest_change(spark, tmp_path):
+    columns = "Row_Id string, Entity string, Business_Segment string, Region string, Period string, Revenue string, changed_at timestamp_ntz, batch_id long"
+    row = lambda revenue, month, batch: ("1", "E", "S", "R", "2024-Q1", revenue, dt.datetime(2024, month, 1), batch)
+    catalog.table_overwrite(spark.createDataFrame([], ",".join(f"{c} string" for c in LEDGER_COLUMNS)), "log_test.base")
+    spark.createDataFrame([row("30", 3, 1), row("10", 1, 0)], columns).write.parquet(str(tmp_path / "log"))
+    log = changes.compact_log(spark, "log_test.base", "log_test.ledger", str(tmp_path / "log"))
+    assert spark.read.parquet(log).count() == 1
+    spark.createDataFrame([row("20", 2, 2)], columns).write.mode("append").parquet(log)  # late and older
+    assert [r.Revenue for r in spark.table("log_test.ledger").collect()] == ["30"]
+
+
+def test_index_refresh_equals_a_fresh_build(spark):
+    from tickerlake.operators.retrieval import doc_chunk, hashed_embedding
+    from tickerlake.sources.search_index import refresh_index
+
+    schema = "doc_id long, doc_type string, ticker string, text string"
+    first = [(1, "10-K", "A", "old text"), (2, "10-K", "B", "stays"), (3, "10-K", "C", "withdrawn"), (None, "10-K", None, "no id")]
+    second = [(1, "10-K", "A", "word " * 500), (2, "10-K", "B", "stays"), (4, "10-K", "D", None), (None, "10-K", None, "no id")]
+    for rows, n in ((first, 4), (second, 3), (second, 0), (first, 3), ([], 4), (second, 4)):
+        docs = spark.createDataFrame(rows, schema)
+        index, changed = refresh_index(spark, docs, "index_test.passages", n_buckets=3)
+        built = doc_chunk(docs).withColumn("embedding", hashed_embedding("text")).select(*index.columns)
+        assert changed == n
+        assert sorted(map(str, index.collect())) == sorted(map(str, built.collect()))

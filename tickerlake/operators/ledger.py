@@ -287,14 +287,12 @@ def pnl_clean_gold(ledger: DataFrame, aliases: dict[str, list[str]] | None = Non
     """Deduplicated lines, money split into currency and amount, canonical segments, then exact
     decimal totals per (segment, Period, currency). No exchange rates are applied."""
     lines = money_parse(ledger_lines(ledger)).where(F.col("amount").isNotNull())
-    # Spellings come from the raw column (a cheap distinct over one scanned column), a superset of
-    # those left after deduplication, so the dedup aggregate is not computed twice.
-    spellings = ledger.select("Business_Segment").distinct()
-    mapping = segment_mapping(spellings, "Business_Segment", aliases)
-    mapped = lines.join(mapping, lines.Business_Segment.eqNullSafe(mapping.Business_Segment), "left")
-    return mapped.groupBy("segment", "Period", "currency").agg(
-        F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
-        F.count(F.lit(1)).alias("lines"),
+    # Totals per raw spelling come first, so segments are matched on a few rows and nothing is joined.
+    spelled = lines.groupBy("Business_Segment", "Period", "currency").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")
+    )
+    return segment_mapping(spelled, "Business_Segment", aliases).groupBy("segment", "Period", "currency").agg(
+        F.sum("amount").cast("decimal(22,2)").alias("total_amount"), F.sum("n").alias("lines")
     )
 
 
@@ -357,9 +355,11 @@ def snapshot_changes(old: DataFrame, new: DataFrame, keys: list[str], compare: l
 
 
 def ledger_snapshot_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """Inserted, updated and deleted ledger lines between the ledger before and after the feed."""
-    old = ledger_lines(ledger)
-    new = ledger_lines(ledger_upsert(ledger, changes))
+    """Inserted, updated and deleted ledger lines between the ledger before and after the feed.
+
+    Only lines that the feed names can differ, so only those of the old ledger are shuffled."""
+    new = changes_as_lines(dedup_latest(changes))
+    old = ledger_lines(ledger.join(new.select(F.col("Row_Id").alias("_id")), F.col("Row_Id").eqNullSafe(F.col("_id")), "left_semi"))
     compare = [c for c in LEDGER_COLUMNS if c != "Row_Id"]
     diff = snapshot_changes(old, new, ["Row_Id"], compare)
     return diff.select(

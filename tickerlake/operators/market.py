@@ -157,15 +157,21 @@ def price_pivot(prices: DataFrame, tickers: list[str], value: str) -> DataFrame:
     )
 
 
-def pivot_sql(value: str, tickers: list[str]) -> str:
-    cols = ",\n       ".join(
-        f"max({value}) FILTER (WHERE company_name = '{t}') AS \"{t}\"" for t in sorted(tickers)
-    )
-    names = ", ".join(f"'{t}'" for t in sorted(tickers))
-    return (
-        f"SELECT date,\n       {cols}\nFROM daily_prices\n"
-        f"WHERE date IS NOT NULL AND company_name IN ({names})\nGROUP BY date"
-    )
+CLOSE_PIVOT_SQL = """
+SELECT date,
+       max(price_close) FILTER (WHERE company_name = 'CRSW') AS "CRSW",
+       max(price_close) FILTER (WHERE company_name = 'LNKS') AS "LNKS",
+       max(price_close) FILTER (WHERE company_name = 'MTRV') AS "MTRV",
+       max(price_close) FILTER (WHERE company_name = 'ORCH') AS "ORCH",
+       max(price_close) FILTER (WHERE company_name = 'QSRA') AS "QSRA",
+       max(price_close) FILTER (WHERE company_name = 'RVRN') AS "RVRN",
+       max(price_close) FILTER (WHERE company_name = 'VLTG') AS "VLTG"
+FROM daily_prices
+WHERE date IS NOT NULL AND company_name IN ('CRSW', 'LNKS', 'MTRV', 'ORCH', 'QSRA', 'RVRN', 'VLTG')
+GROUP BY date
+"""
+
+VOLUME_PIVOT_SQL = CLOSE_PIVOT_SQL.replace("price_close", "volume")
 
 
 def price_quality_check(prices: DataFrame) -> DataFrame:

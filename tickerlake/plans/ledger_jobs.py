@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import ledger
-from tickerlake.sources.catalog import point_table, table_overwrite
+from tickerlake.sources.catalog import point_table, table_overwrite, write_version
 from tickerlake.workspace import read_table, run_folder
 
 
@@ -33,7 +33,7 @@ def segment_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def expect_or_drop(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
     """Rule counts for the silver rules; the passing rows are written as the silver table."""
     silver, counts = ledger.pnl_silver(_raw(spark, data_dir))
-    silver.write.mode("overwrite").parquet(silver_path or run_folder(spark, "pnl_silver"))
+    silver.write.parquet(silver_path or run_folder(spark, "pnl_silver"))
     return counts
 
 
@@ -80,9 +80,9 @@ def upsert_ledger_table(spark: SparkSession, table: str, changes: DataFrame) ->
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, table: str = "finance.ledger") -> DataFrame:
-    """Point the ledger table at the landed export, apply the change feed, then apply it again to
+    """Load the landed export into the ledger table, apply the change feed, then apply it again to
     show the second run is a no-op. Returns the ledger table."""
-    point_table(spark, table, f"{data_dir.rstrip('/')}/pnl_raw.parquet")
+    write_version(_raw(spark, data_dir), table)
     changes = read_table(spark, data_dir, "pnl_changes")
     upsert_ledger_table(spark, table, changes)
     result, changed_again = upsert_ledger_table(spark, table, changes)

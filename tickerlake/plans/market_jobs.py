@@ -25,7 +25,7 @@ def coverage_tickers(spark: SparkSession, data_dir: str) -> list[str]:
 def guard_conflicts(conflicts: DataFrame, proceed: bool, report_path: str | None = None) -> None:
     """Write the conflicting ticker-days to ``report_path`` and refuse them unless ``proceed``."""
     if report_path is not None:
-        conflicts.write.mode("overwrite").parquet(report_path)
+        conflicts.write.parquet(report_path)
         conflicts = conflicts.sparkSession.read.parquet(report_path)
     if not proceed and conflicts.limit(1).count() > 0:
         raise ConflictingPricesError(

@@ -26,7 +26,7 @@ def stored_chunk_vectors(spark: SparkSession, data_dir: str, path: str | None =
     chunks = doc_chunk(spark, data_dir)
     vectors = chunks.withColumn("embedding", retrieval.hashed_embedding("text"))
     path = path or run_folder(spark, "chunk_vectors")
-    vectors.write.mode("overwrite").parquet(path)
+    vectors.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -54,10 +54,10 @@ def knowledge_index_build(
     out_path = out_path or run_folder(spark, "knowledge_index")
     vectors = stored_chunk_vectors(spark, data_dir, f"{out_path}/vectors")
     model = retrieval.train_centroids(vectors, n_cells or index_cells(vectors))
-    retrieval.centroid_table(spark, model).write.mode("overwrite").parquet(f"{out_path}/centroids")
+    retrieval.centroid_table(spark, model).write.parquet(f"{out_path}/centroids")
     # A cell's vectors meet in one task and so in one file; Spark splits cells that are too large.
     indexed = retrieval.assign_cells(vectors, model).hint("rebalance", "cell")
-    indexed.write.mode("overwrite").partitionBy("cell").parquet(f"{out_path}/index")
+    indexed.write.partitionBy("cell").parquet(f"{out_path}/index")
     return spark.read.parquet(f"{out_path}/index")
 
 

@@ -206,7 +206,7 @@ def csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     quotes. ``single_file`` keeps the view's row order in one file (for bounded, user-facing views);
     otherwise each ordered partition becomes one file."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    out.write.option("header", "true").option("escape", '"').csv(path)
 
 
 def land_with_quarantine(
@@ -220,7 +220,7 @@ def land_with_quarantine(
     """
     from tickerlake.sources.catalog import table_overwrite
 
-    csv_quarantine(spark, path, columns).write.mode("overwrite").partitionBy("status").parquet(staging)
+    csv_quarantine(spark, path, columns).write.partitionBy("status").parquet(staging)
     split = spark.read.parquet(staging).select("status", *columns, "raw_record")
     good = split.where(F.col("status") == "good").select(*columns)
     bad = split.where(F.col("status") == "bad").select("raw_record")

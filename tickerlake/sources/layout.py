@@ -47,5 +47,5 @@ def clustered_rewrite(
     else:
         keys = [F.col(c).asc_nulls_first() for c in cols]
         out = df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return df.sparkSession.read.parquet(path)

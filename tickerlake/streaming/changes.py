@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.operators import ledger
-from tickerlake.sources.catalog import point_table
 from tickerlake.workspace import run_folder
 
 CHANGE_COLUMNS = ["Row_Id", "Entity", "Business_Segment", "Region", "Period", "Revenue", "changed_at", "batch_id"]
@@ -37,19 +36,17 @@ def ledger_view_sql(base: str, log_path: str) -> str:
 def stream_change_feed(stream: DataFrame, base: str, view: str, log_path: str, checkpoint: str) -> StreamingQuery:
     """Apply a change-feed stream to the ledger per micro-batch, on demand (merge on read).
 
-    Each micro-batch appends its changes to the change log under ``log_path``, in a
-    folder named by the batch id (replaced if the batch re-runs, so nothing lands twice). The
-    ledger ``view`` takes, per line, the greatest (changed_at, batch_id) over the whole log, so a
-    late older change never wins whatever the arrival order, and a micro-batch costs work in
-    proportion to its own size. ``compact_ledger`` stores the merged ledger as a table."""
+    Each micro-batch is appended to the change log under ``log_path``. The ledger ``view`` takes, per
+    line, the greatest (changed_at, batch_id) over the whole log. So a late older change never wins
+    whatever the arrival order, a batch that runs again after a failure changes nothing, and a
+    micro-batch costs work in proportion to its own size. ``compact_log`` keeps the log short."""
     spark = stream.sparkSession
-    schema = stream.select(*CHANGE_COLUMNS).schema
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{log_path}/epoch=-1")
+    spark.createDataFrame([], stream.select(*CHANGE_COLUMNS).schema).write.mode("append").parquet(log_path)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS {ledger_view_sql(base, log_path)}")
 
-    def land(batch: DataFrame, epoch: int) -> None:
+    def land(batch: DataFrame, _epoch: int) -> None:
         # No shuffle here: redelivered copies are harmless because the view keeps the max per line.
-        batch.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{log_path}/epoch={epoch}")
+        batch.select(*CHANGE_COLUMNS).write.mode("append").parquet(log_path)
 
     return (
         stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
@@ -57,11 +54,30 @@ def stream_change_feed(stream: DataFrame, base: str, view: str, log_path: str, c
     )
 
 
-def compact_ledger(spark: SparkSession, view: str, table: str) -> DataFrame:
-    """Store the current ledger view as a table version (for readers that want no merge on read)."""
-    out = run_folder(spark, f"tables/{table}")
-    spark.table(view).write.parquet(out)
-    return point_table(spark, table, out)
+def compact_log(spark: SparkSession, base: str, view: str, log_path: str) -> str:
+    """Start a new change log with only the newest change of each line, and point ``view`` at it.
+
+    Run it between two runs of the stream and give the next run the returned folder, so that reads
+    cost one row per changed line, however many changes came before. The old log stays as it is."""
+    compacted = run_folder(spark, "change_log")
+    ledger.dedup_latest(spark.read.parquet(log_path).select(*CHANGE_COLUMNS)).write.parquet(compacted)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS {ledger_view_sql(base, compacted)}")
+    return compacted
+
+
+def _decoded(messages: DataFrame, value_schema: T.StructType) -> DataFrame:
+    """Every message as one row: 'good' with typed fields, or 'bad' with its raw bytes."""
+    text = F.col("value").cast("string")
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    good, bad = F.col("status") == "good", F.col("status") == "bad"
+    return messages.withColumn("status", F.when(is_object, "good").otherwise("bad")).select(
+        F.when(good, F.col("key").cast("string")).alias("Row_Id"),
+        F.from_json(F.when(good, text), value_schema).alias("v"),
+        F.col("timestamp").alias("msg_timestamp"),
+        "status",
+        F.when(bad, F.col("key")).alias("key"),
+        F.when(bad, F.col("value")).alias("value"),
+    ).select("Row_Id", "v.*", "msg_timestamp", "status", "key", "value")
 
 
 def decode_messages(messages: DataFrame, value_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -70,33 +86,17 @@ def decode_messages(messages: DataFrame, value_schema: T.StructType) -> tuple[Da
     The key becomes ``Row_Id``; the value is UTF-8 JSON decoded with ``value_schema``. A null value
     or text that is not a JSON object goes to the undecodable side with its raw bytes.
     """
-    text = F.col("value").cast("string")
-    is_object = F.when(F.col("value").isNull(), F.lit(False)).otherwise(
-        F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
-    )
-    parsed = messages.withColumn("_ok", is_object)
-    good = parsed.where("_ok").select(
-        F.col("key").cast("string").alias("Row_Id"),
-        F.from_json(text, value_schema).alias("v"),
-        F.col("timestamp").alias("msg_timestamp"),
-    ).select("Row_Id", "v.*", "msg_timestamp")
-    bad = parsed.where(~F.col("_ok")).select("key", "value", "timestamp")
-    return good, bad
+    rows = _decoded(messages, value_schema)
+    bad = rows.where("status = 'bad'").select("key", "value", F.col("msg_timestamp").alias("timestamp"))
+    return rows.where("status = 'good'").drop("status", "key", "value"), bad
 
 
-def stream_message_land(stream: DataFrame, value_schema: T.StructType, table_path: str, quarantine_path: str,
-                        checkpoint: str) -> StreamingQuery:
+def stream_message_land(stream: DataFrame, value_schema: T.StructType, path: str, checkpoint: str) -> StreamingQuery:
     """Land decoded messages and keep undecodable ones aside, once each across restarts.
 
-    Each micro-batch writes into a folder named by its batch id (replaced if the batch re-runs), so
-    a re-run after a failure never lands a message twice."""
-
-    def land(batch: DataFrame, epoch: int) -> None:
-        good, bad = decode_messages(batch, value_schema)
-        good.write.mode("overwrite").parquet(f"{table_path}/epoch={epoch}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
-
+    Both go through one file sink, whose log makes each micro-batch count once: decoded rows to the
+    partition ``status=good`` of ``path``, the others with their raw bytes to ``status=bad``."""
     return (
-        stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+        _decoded(stream, value_schema).writeStream.format("parquet").partitionBy("status").option("path", path)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.operators import ledger
+from tickerlake.sources.catalog import point_table
+from tickerlake.workspace import run_folder
 
 # Header CSV with quoted newlines and doubled quotes. A quoted empty field reads as an empty
 # string and only an unquoted empty field as null (the null marker below never occurs in text).
@@ -33,7 +35,7 @@ def infer_csv_schema(spark: SparkSession, folder: str, schema_file: str | None =
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(folder).schema
     )
     if schema_file is not None:
-        spark.createDataFrame([(inferred.json(),)], "v string").coalesce(1).write.mode("overwrite").text(schema_file)
+        spark.createDataFrame([(inferred.json(),)], "v string").coalesce(1).write.text(schema_file)
     return inferred
 
 
@@ -54,17 +56,21 @@ def stream_folder_sync(stream: DataFrame, table_path: str, checkpoint: str, ever
     return writer.start()
 
 
-def stream_pnl_gold(stream: DataFrame, gold_path: str, checkpoint: str) -> StreamingQuery:
+def stream_pnl_gold(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep the gold revenue table current as ledger files arrive.
 
     Silver parsing and the rule are stateless; the per (segment, period) sum is the stream's state,
-    so each micro-batch emits the complete, small gold table and replaces the stored one.
+    so each micro-batch emits the complete, small gold table. It is written as a new version to which
+    ``table`` is then pointed, so readers always find a whole table.
     """
+    spark = stream.sparkSession
     silver, _ = ledger.pnl_silver(stream)
     gold = ledger.pnl_gold(silver)
 
     def replace(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(gold_path)
+        path = run_folder(spark, f"tables/{table}")
+        batch.write.parquet(path)
+        point_table(spark, table, path)
 
     return (
         gold.writeStream.outputMode("complete").foreachBatch(replace)
