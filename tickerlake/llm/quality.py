@@ -44,23 +44,40 @@ class References:
     """What normal text looks like: one row per language.
 
     ``chars`` has the shares of the character classes, ``words`` those of the common words in
-    ``vocabulary``, with all other words in a last column.
+    ``vocabulary``, with all other words in a last column. The first ``n_large`` languages are the
+    large ones, with which every text is compared; the others only serve texts of their own.
     """
 
     languages: list[str]
+    n_large: int
     chars: np.ndarray
     vocabulary: dict[bytes, int]
     words: np.ndarray
 
+    def rows(self, lang: str | None) -> slice | list[int] | None:
+        """References for a text in ``lang``: all if that is null, none if the language has none."""
+        if lang is None:
+            return slice(None) if self.languages else None
+        if lang not in self.languages:
+            return None
+        own = self.languages.index(lang)
+        return slice(self.n_large) if own < self.n_large else [*range(self.n_large), own]
+
 
 def fit_references(
-    docs: DataFrame, common: float = 0.002, smallest: float = 0.001, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame,
+    common: float = 0.002,
+    smallest: float = 0.001,
+    enough: int = 30_000,
+    text_col: str = "text",
+    lang_col: str = "lang",
 ) -> References:
     """Character and common-word shares of every language, over all rows of ``docs``.
 
     A word is common if at least ``common`` of a language's words are that word, so a language has
-    at most ``1 / common`` of them. Languages with less than ``smallest`` of all characters have no
-    reference. Rows with a null language or text don't count.
+    at most ``1 / common`` of them. Large languages have at least ``smallest`` of all characters.
+    Others have a reference from ``enough`` characters on, about 5,000 words: its noise is then far
+    below that of a single text. Rows with a null language or text don't count.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
 
@@ -79,9 +96,11 @@ def fit_references(
     totals = stored(totals, "character_totals")
     every = sum(F.col(c) for c in _CLASSES)
     most = totals.agg(F.sum(every)).first()[0] or 0
-    kept = totals.where(every >= max(smallest * most, 1)).collect()
-    languages = sorted(r.lang for r in kept)
-    chars = np.array([[r[c] for c in _CLASSES] for r in sorted(kept, key=lambda r: r.lang)], np.float64)
+    large = max(smallest * most, 1)
+    kept = totals.where(every >= min(large, enough)).select("*", (every >= large).alias("large")).collect()
+    kept.sort(key=lambda r: (not r.large, r.lang))
+    languages = [r.lang for r in kept]
+    chars = np.array([[r[c] for c in _CLASSES] for r in kept], np.float64)
 
     words = rows.select("lang", F.explode_outer(letter_words(F.col("text"))).alias("word")).where("word is not null")
     n = words.groupBy("lang", "word").count()
@@ -93,7 +112,8 @@ def fit_references(
     for r in found:
         shares[languages.index(r.lang), vocabulary[r.word.encode()]] = r["count"] / r.all_words
     shares[:, -1] = 1 - shares.sum(axis=1)
-    return References(languages, chars / chars.sum(axis=1, keepdims=True) if len(chars) else chars, vocabulary, shares)
+    chars = chars / chars.sum(axis=1, keepdims=True) if len(chars) else chars
+    return References(languages, sum(r.large for r in kept), chars, vocabulary, shares)
 
 
 def char_counts(text: bytes) -> np.ndarray:
@@ -111,8 +131,8 @@ def js_distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((divergence(np.broadcast_to(p, middle.shape)) + divergence(references)) / 2, 0))
 
 
-def measure(text: str | None, refs: References, min_chars: int, min_words: int) -> tuple:
-    """Counts and distances of one text; a distance is 0 where the text is too short to tell."""
+def measure(text: str | None, lang: str | None, refs: References, min_chars: int, min_words: int) -> tuple:
+    """Counts and distances of one text; a distance is 0 where there is too little text to tell."""
     raw = (text or "").encode("utf-8", "replace")
     words = raw.split()
     windows = an.window_hashes(an.word_codes(words), _REPEAT)
@@ -122,14 +142,15 @@ def measure(text: str | None, refs: References, min_chars: int, min_words: int)
     lines = Counter(line for line in raw.split(b"\n") if line.split())
     chars = char_counts(raw)
     char_distance = word_distance = 0.0
-    if len(refs.languages) and chars.sum() >= min_chars:
-        char_distance = float(js_distance(chars, refs.chars).min())
+    rows = refs.rows(lang)
+    if rows is not None and chars.sum() >= min_chars:
+        char_distance = float(js_distance(chars, refs.chars[rows]).min())
     found = raw.translate(_TO_WORDS).split()
-    if len(refs.languages) and len(found) >= min_words:
+    if rows is not None and len(found) >= min_words:
         histogram = np.zeros(len(refs.vocabulary) + 1)
         for word, n in Counter(found).items():
             histogram[refs.vocabulary.get(word, -1)] += n
-        word_distance = float(js_distance(histogram, refs.words).min())
+        word_distance = float(js_distance(histogram, refs.words[rows]).min())
     joined = b"".join(words)
     return (
         len(words),
@@ -151,34 +172,44 @@ def judge_quality(
     min_words: int = 200,
     id_col: str = "doc_id",
     text_col: str = "text",
+    lang_col: str = "lang",
 ) -> DataFrame:
     """Keep texts that are long enough, don't repeat themselves and look like a known language.
 
     A text fails at once with under 20 words, or if over 30 % of its words lie in 8-word windows
     that it repeats. Otherwise its character classes and common words are compared with the nearest
-    language reference; a distance over its limit rejects the text. Histograms of short texts are
-    noise, so a text under ``min_chars`` or ``min_words`` skips that comparison.
+    reference among the large languages and its own; a distance over its limit rejects the text.
+    Histograms of short texts are noise, so a text under ``min_chars`` or ``min_words`` skips that
+    comparison. A text whose language has no reference skips both, as clean text of one language is
+    far from that of others. A text without a language is compared with all references.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to
     an earlier one), ``n_repeat_words``, ``base_failed``, ``kept``, ``char_distance`` and
     ``word_distance`` for each row. Null and empty texts have no words and fail. Repeated rows stay
     repeated. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((refs.languages, refs.chars, refs.vocabulary, refs.words))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (refs.languages, refs.n_large, refs.chars, refs.vocabulary, refs.words)
+    )
     kinds = [*["long"] * 5, *["double"] * 2]
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = References(*shared.value)
         for b in batches:
-            rows = [measure(t, known, min_chars, min_words) for t in b.column(1).to_pylist()]
+            texts = zip(b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True)
+            rows = [measure(text, lang, known, min_chars, min_words) for text, lang in texts]
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             types = [pa.int64() if k == "long" else pa.float64() for k in kinds]
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]], ["doc_id", *names]
             )
 
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    source = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(text_col).cast("string").alias("text"),
+        F.col(lang_col).cast("string").alias("lang"),
+    )
     found = source.mapInArrow(run, ", ".join(["doc_id long", *[f"{n} {k}" for n, k in zip(names, kinds, strict=True)]]))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     near = (F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance)
