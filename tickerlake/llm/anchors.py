@@ -109,12 +109,21 @@ def summarise(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def repeated_anchors(summaries: DataFrame) -> DataFrame:
-    """``key`` and those of its ``anchors`` that occur more than once in the corpus."""
+def repeated_anchors(summaries: DataFrame, crowd: int | None = None) -> DataFrame:
+    """``key`` and those of its ``anchors`` that occur more than once in the corpus.
+
+    With ``crowd``, a column ``crowded`` has those that occur more than that many times.
+    """
     each = summaries.select("key", F.explode(F.arrays_zip("anchors", "counts")).alias("a"))
     each = each.select("key", F.col("a.anchors").alias("anchor"), F.col("a.counts").alias("n"))
-    often = each.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    found = each.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    often = each.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    lists = [F.collect_set("anchor").alias("anchors")]
+    if crowd is None:
+        often = often.select("anchor")
+    else:
+        often = often.select("anchor", (F.col("n") > crowd).alias("many"))
+        lists.append(F.collect_set(F.when(F.col("many"), F.col("anchor"))).alias("crowded"))
+    found = each.join(often, "anchor").groupBy("key").agg(*lists)
     return stored(found, "repeated_anchors")
 
 

@@ -23,7 +23,7 @@ def covered(starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
     return np.cumsum(steps)[:n_words] > 0
 
 
-def _candidate_windows(texts: DataFrame, size: int) -> DataFrame:
+def candidate_windows(texts: DataFrame, size: int) -> DataFrame:
     """Hash and place of every window whose anchor repeats."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def remove_repeated_windows(
     """
     texts = an.keyed(docs, id_col, text_col)
     summaries = stored(an.summarise(texts, size), "text_summaries")
-    windows = _candidate_windows(an.attach_texts(texts, an.repeated_anchors(summaries)), size)
+    windows = candidate_windows(an.attach_texts(texts, an.repeated_anchors(summaries)), size)
     windows = stored(windows, "candidate_windows")
     # Stored, so that the join deals out both sides anew and Spark can split a very common window.
     often = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "common_windows")

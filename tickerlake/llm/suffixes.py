@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import anchors as an
 from tickerlake.llm.common import stored
+from tickerlake.llm.repeated_windows import candidate_windows
 
 # Neighbours in suffix order with which each suffix is compared, on either side.
 REACH = 8
@@ -96,7 +97,8 @@ def _compare(ordered: DataFrame, size: int, reach: int) -> DataFrame:
         ahead, behind = (_codes(table[c], size) for c in ("ahead", "behind"))
         for step in range(1, min(reach + 1, table.num_rows)):
             right, left = _common(*ahead, step), _common(*behind, step)
-            hit = np.flatnonzero((anchor[:-step] == anchor[step:]) & (left + right >= size))
+            apart = (key[:-step] != key[step:]) | (at[:-step] != at[step:])
+            hit = np.flatnonzero(apart & (anchor[:-step] == anchor[step:]) & (left + right >= size))
             for rows in (hit, hit + step):
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -130,6 +132,17 @@ def _merge(spans: DataFrame) -> DataFrame:
     return spans.groupBy("key").agg(F.reduce(ordered, start, step).alias("passages"))
 
 
+def _crowded_spans(texts: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """Spans of all windows that repeat and whose anchor is among the ``crowded`` ones of ``found``."""
+    crowded = found.where(F.size("crowded") > 0).select("key", F.col("crowded").alias("anchors"))
+    windows = stored(candidate_windows(an.attach_texts(texts, crowded), size), "crowded_windows")
+    place = F.xxhash64("key", "start")  # repeated rows with equal ids are one place
+    places = windows.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    often = stored(places.where("low != high").select("hash"), "common_windows")
+    spans = windows.join(often, "hash").select("key", F.col("start").alias("first"), (F.col("start") + size).alias("last"))
+    return _merge(spans).select("key", F.inline("passages"))
+
+
 def shared_passages(
     docs: DataFrame, size: int = 50, reach: int = REACH, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -140,6 +153,10 @@ def shared_passages(
     to the left. The sort deals out ranges of suffixes, so a passage that very many documents share
     spreads over many tasks; the suffixes at the ends of the ranges are compared once more.
 
+    This compares all suffixes of an anchor with each other if there are at most ``reach + 1``. With
+    more, texts that agree on the words before the anchor can sort far apart, so all windows of
+    ``size`` words with such an anchor are hashed and counted as well.
+
     Returns ``doc_id``, ``n_words``, ``n_shared`` (words in shared passages) and ``passages`` (an
     array of ``first`` and ``last``, words from 0, the last exclusive) for each row. Null, empty and
     short texts share nothing. Repeated rows share nothing by that alone if they have equal ids: an
@@ -147,18 +164,21 @@ def shared_passages(
     """
     texts = an.keyed(docs, id_col, text_col)
     summaries = stored(an.summarise(texts, size), "text_summaries")
-    suffixes = _suffixes(an.attach_texts(texts, an.repeated_anchors(summaries)), size)
+    found = an.repeated_anchors(summaries, reach + 1)
+    suffixes = _suffixes(an.attach_texts(texts, found.select("key", "anchors")), size)
     order = ["anchor", "ahead", "behind", "key", "at"]
     compared = stored(
         _compare(suffixes.repartitionByRange(*order).sortWithinPartitions(*order), size, reach), "suffix_neighbours"
     )
     # At most ``2 * reach`` suffixes of each partition: a table that one task sorts at once.
-    ends = compared.where("first is null").drop("first", "last").coalesce(1).sortWithinPartitions(*order)
+    # Those of a short partition are at both of its ends, but must not take up two places here.
+    ends = compared.where("first is null").drop("first", "last").dropDuplicates(["key", "at"])
+    ends = ends.coalesce(1).sortWithinPartitions(*order)
     across = _compare(ends, size, reach)
     spans = compared.union(across).where("first is not null").select("key", "first", "last").distinct()
-    found = _merge(spans)
+    passages = _merge(spans.union(_crowded_spans(texts, found, size)))
     lengths = F.transform("passages", lambda p: p["last"] - p["first"])
-    return summaries.join(found, "key", "left").select(
+    return summaries.join(passages, "key", "left").select(
         "doc_id",
         "n_words",
         F.coalesce(F.reduce(lengths, F.lit(0), lambda a, n: a + n), F.lit(0)).cast("long").alias("n_shared"),
