@@ -101,6 +101,59 @@ _FORMS = (
     (0.8, lambda name, spdx, url: name),
 )
 
+# Parts of the signatures below: the words before a licence's name, and the conditions of a BSD text.
+_UNDER = "(?:[a-z]+ under (?:an? |the )?(?:terms of (?:the )?)?)?"
+_FSF = "as published by the free software foundation (?:either )?version"
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+_CONDITIONS = "(?:(?! this software is provided) [^ ]+){0,200}?"
+_GRANT = "permission is hereby granted free of charge to any person"
+_ENDORSE = "endorse or promote products derived from"
+
+
+def _header(name: str, version: str) -> str:
+    """The standard header of a GNU licence, with its later mentions of the licence."""
+    return f"{_UNDER}{name} {_FSF} {version}(?:(?: [^ ]+){{0,90}} (?:copy of the|see the) {name})?"
+
+
+# Sentences of licence texts and standard headers, which often stand without the licence's name:
+# label, keyword, how sure, and the wording. The surer of two that cover the same words wins.
+SIGNATURES = (
+    ("bsd-4-clause", "redistribution", 0.99, f"{_BSD}{_CONDITIONS} all advertising materials mentioning features{_CONDITIONS} {_ENDORSE}"),
+    ("bsd-3-clause", "redistribution", 0.98, f"{_BSD}{_CONDITIONS} {_ENDORSE}"),
+    ("bsd-2-clause", "redistribution", 0.97, f"{_BSD} provided that the following conditions are met"),
+    ("mit-0", "sublicense", 0.98, f"{_GRANT} obtaining a copy of this software(?: [^ ]+){{0,50}}? to whom the software is furnished to do so the software is provided"),
+    ("mit", "hereby", 0.97, f"{_GRANT} obtaining a copy of this software and associated documentation files the software to deal in the software"),
+    ("ncsa", "hereby", 0.97, f"{_GRANT} obtaining a copy of this software and associated documentation files the software to deal with the software"),
+    ("bsl-1", "hereby", 0.97, f"{_GRANT} or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl-1", "font", 0.97, f"{_GRANT} obtaining a copy of the font software"),
+    ("upl-1", "hereby", 0.97, "permission is hereby granted to any person obtaining a copy of this software associated documentation and or data"),
+    ("isc", "hereby", 0.97, "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "hereby", 0.97, "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("postgresql", "hereby", 0.97, "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "altered", 0.97, "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "unencumbered", 0.97, "this is free and unencumbered software released into the public domain"),
+    ("cc0", "deed", 0.97, "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("wtfpl", "verbatim", 0.97, "copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+    ("beerware", "stuff", 0.97, "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("apache-2", "contributor", 0.97, "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|except as stated in this section patent) license"),
+    ("psf-2", "psf", 0.97, "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("gpl-1", "gnu", 0.98, _header("gnu general public license", "1")),
+    ("gpl-2", "gnu", 0.98, _header("gnu general public license", "2")),
+    ("gpl-3", "gnu", 0.98, _header("gnu general public license", "3")),
+    ("lgpl-2", "gnu", 0.98, _header("gnu (?:lesser|library) general public license", "2")),
+    ("lgpl-3", "gnu", 0.98, _header("gnu lesser general public license", "3")),
+    ("agpl-3", "affero", 0.98, _header("gnu affero general public license", "3")),
+    ("gpl-2", "freedom", 0.97, "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license"),
+    ("gpl-3", "copyleft", 0.97, "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3", "copyleft", 0.97, "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl-3", "incorporates", 0.97, "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("cc-by-nc-sa", "attribution", 0.98, f"{_UNDER}creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc-nd", "attribution", 0.98, f"{_UNDER}creative commons attribution non ?commercial no ?deriv(?:ative)?(?:s| works)?"),
+    ("cc-by-nc", "attribution", 0.97, f"{_UNDER}creative commons attribution non ?commercial"),
+    ("cc-by-nd", "attribution", 0.97, f"{_UNDER}creative commons attribution no ?deriv(?:ative)?(?:s| works)?"),
+    ("cc-by-sa", "attribution", 0.97, f"{_UNDER}creative commons attribution share ?alike"),
+)
+
 # Lower-cases A to Z and turns everything between letters, digits and non-ASCII characters to blanks.
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -115,9 +168,12 @@ class Rule:
     pattern: re.Pattern[bytes]
 
 
-def signature_rules(licences: tuple = LICENCES) -> list[Rule]:
-    """One rule for each licence and wording, the surest first."""
-    rules = []
+def signature_rules(licences: tuple = LICENCES, signatures: tuple = SIGNATURES) -> list[Rule]:
+    """One rule for each signature, and for each licence and way to state it."""
+    rules = [
+        Rule(label, f" {keyword} ".encode(), score, re.compile(f" {text}(?= )".encode()))
+        for label, keyword, score, text in signatures
+    ]
     for score, wording in _FORMS:
         for label, keyword, name, spdx, url in licences:
             text = wording(name, spdx, url)
