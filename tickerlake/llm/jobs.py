@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, language, licences, mixture, quality, simhash, suffixes, url_filter
+from tickerlake.llm import (
+    decontaminate,
+    language,
+    licences,
+    mixture,
+    quality,
+    resample,
+    simhash,
+    suffixes,
+    token_alignment,
+    url_filter,
+)
 from tickerlake.llm import personal_data as pii
 from tickerlake.llm import repeated_windows as substrings
 from tickerlake.workspace import read_table
@@ -80,3 +91,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for a corpus like the benchmark texts, and the five percent drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample.resample_to_target(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token groups that two tokenizers share in every document, and how usual their links are."""
+    files = token_alignment.tokenizer_files(tokenizer_dir)
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), *files)
+    names = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return token_alignment.rate_links(aligned).select(*names)
