@@ -27,6 +27,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, at_most: int, *cols: str) -> DataFrame:
+    """About ``at_most`` rows, or all if there are no more, picked by a 64-bit hash of ``cols``.
+
+    The same rows are picked in every run, and equal rows together. The share may be as small as it likes.
+    """
+    total = rows.count()
+    if total <= at_most:
+        return rows
+    return rows.where(F.xxhash64(*cols) < at_most * 2**64 // total - 2**63)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     ascii_only = F.octet_length(text) == F.char_length(text)

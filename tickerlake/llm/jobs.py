@@ -9,6 +9,7 @@ from tickerlake.llm import (
     decontaminate,
     language,
     licences,
+    main_text,
     mixture,
     quality,
     resample,
@@ -105,3 +106,10 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), *files)
     names = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     return token_alignment.rate_links(aligned).select(*names)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, by a model learned from the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    model = main_text.fit_text_model(pages)
+    return main_text.extract_main_text(pages.select("page_id", "url", "html"), model)
