@@ -87,12 +87,18 @@ def test_memo_prints_every_citation_and_na(spark):
         "0.5D AS vs_consensus, 0.25D AS implied_yoy, 0.125D AS implied_qoq"
     )
     flags = spark.sql(
-        "SELECT 'ORCH' AS ticker, '2024-Q1' AS period, 'margin' AS rule, 'red' AS flag, 1.0D AS value_now, 2.0D AS value_prior"
+        "SELECT 'ORCH' AS ticker, '2024-Q1' AS period, 'rising_dso' AS rule, 'red' AS flag, 1.0D AS value_now, 2.0D AS value_prior"
     )
-    made = memos.memo_assemble(calls, score, trends, themes, guidance, flags)
+    said = spark.createDataFrame(
+        [(1, "revenue", "supported", 1.0, "[CFO, 00:09:00]"), (1, "dso", "differs", 3.0, "[COO, 00:08:00]")],
+        "doc_id long, metric string, status string, stated double, citation string",
+    )
+    made = memos.memo_assemble(calls, score, trends, themes, guidance, flags, said)
     memo = made.first().memo
     assert all(c in memo for c in cites)
-    assert "| revenue | 1.00 | NA | NA |" in memo
+    assert "| revenue | 1.00 [CFO, 00:09:00] | NA | NA |" in memo
+    assert "| guidance revenue | 2.00 | 1.50 | Above | 25.0 | 12.5 |" in memo
+    assert "- RED rising_dso: 1.00 vs 2.00 (call: 3.00 [COO, 00:08:00])" in memo
     assert "implied YoY 25.0%, implied QoQ 12.5%" in memo
     assert all(r.passed for r in memos.memo_check(made).collect())
     worse = made.selectExpr("doc_id", "replace(replace(memo, '| NA |', '| n/a |'), 'implied YoY', 'growth') AS memo")

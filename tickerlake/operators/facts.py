@@ -397,3 +397,68 @@ SELECT g.ticker, g.period, g.metric, g.estimate_id, g.low, g.high, g.midpoint, f
        f.value / nullif(g.midpoint, 0) - 1 AS surprise
 FROM g LEFT JOIN f ON f.ticker = g.ticker AND f.period = g.period AND f.metric = g.metric WHERE g.rn = 1
 """
+
+
+def annual_guidance_track(guidance: DataFrame, facts: DataFrame) -> DataFrame:
+    """Full-year guidance after each quarter: the range in force, what is reached and what the rest must bring.
+
+    In force is the last guidance with a figure that was published before the next quarter began.
+    ``reached`` sums the year's quarters so far and is null if one is missing. The outcome stays 'open'
+    until the fourth quarter. All four quarters come from one pass over the guidance.
+    """
+    key = ["ticker", "fiscal_year", "metric"]
+    parsed = {k: v.alias(k) for k, v in guidance_parse(F.col("range_text")).items()}
+    ranges = guidance.select("guidance_id", "published_at", *key, *parsed.values())
+    midpoint = (F.col("low") + F.col("high")) / 2
+    said = F.struct("published_at", "guidance_id", "low", "high", midpoint.alias("midpoint"))
+    ends = {q: F.make_date(F.col("fiscal_year") + q // 4, F.lit(3 * q % 12 + 1), F.lit(1)) for q in range(1, 5)}
+    known = midpoint.isNotNull()
+    last = [F.max(F.when(known & (F.col("published_at") < end), said)).alias(f"g{q}") for q, end in ends.items()]
+    quarter = F.substring("period", 7, 1).cast("int")
+    year = company_facts(facts).groupBy("ticker", period_year("period").cast("int").alias("fiscal_year"), "metric").agg(
+        *[F.max(F.when(quarter == q, F.col("value"))).alias(f"v{q}") for q in ends]
+    )
+    total, quarters = F.lit(0.0), []
+    for q in ends:
+        total = total + F.col(f"v{q}")
+        quarters.append(F.struct(F.lit(q).alias("quarter"), F.col(f"g{q}").alias("g"), total.alias("reached")))
+    rows = ranges.groupBy(*key).agg(*last).join(year, key, "left").select(*key, F.inline(F.array(*quarters)))
+    outcome = (
+        F.when(F.col("quarter") < 4, "open")
+        .when(F.col("reached").isNull() | F.col("g").isNull(), "NA")
+        .when(F.col("reached") > F.col("g.high"), "above")
+        .when(F.col("reached") < F.col("g.low"), "below")
+        .otherwise("within")
+    )
+    return rows.select(
+        *key, "quarter", "g.guidance_id", "g.low", "g.high", "g.midpoint", "reached",
+        (F.col("g.midpoint") - F.col("reached")).alias("needed"), outcome.alias("outcome"),
+    )
+
+
+_GUIDED = """regexp_extract_all(lower(regexp_replace(range_text, '[,$%]', '', 'g')),
+                                 '([0-9]+(?:\\.[0-9]+)?)\\s*(billion|million|b\\b|m\\b)?', {group})"""
+
+ANNUAL_GUIDANCE_TRACK_SQL = f"""
+WITH p AS (SELECT *, {_GUIDED.format(group=1)} AS nums, {_GUIDED.format(group=2)} AS units FROM annual_guidance),
+v AS (SELECT *, list_transform(list_zip(nums, units),
+                               lambda x: x[1]::DOUBLE * CASE WHEN x[2] IN ('b', 'billion') THEN 1000.0 ELSE 1.0 END) AS x FROM p),
+m AS (SELECT *, x[1] AS low, coalesce(x[2], x[1]) AS high, (x[1] + coalesce(x[2], x[1])) / 2 AS midpoint FROM v),
+k AS (SELECT * FROM (SELECT DISTINCT ticker, fiscal_year, metric FROM annual_guidance), range(1, 5) r(quarter)),
+g AS (SELECT k.*, m.guidance_id, m.low, m.high, m.midpoint,
+             row_number() OVER (PARTITION BY k.ticker, k.fiscal_year, k.metric, k.quarter
+                                ORDER BY m.published_at DESC NULLS LAST, m.guidance_id DESC) AS rn
+      FROM k LEFT JOIN m ON m.ticker = k.ticker AND m.fiscal_year = k.fiscal_year AND m.metric = k.metric
+           AND m.midpoint IS NOT NULL
+           AND m.published_at < make_date(k.fiscal_year, 1, 1) + to_months((3 * k.quarter)::INT)),
+f AS (SELECT ticker, metric, substr(period, 1, 4)::INT AS fiscal_year, substr(period, 7, 1)::INT AS q, value
+      FROM ({CURRENT_FACTS_SQL}) WHERE segment IS NULL AND value IS NOT NULL),
+t AS (SELECT g.*, (SELECT CASE WHEN count(*) = g.quarter THEN sum(value) END FROM f
+                   WHERE f.ticker = g.ticker AND f.metric = g.metric AND f.fiscal_year = g.fiscal_year AND f.q <= g.quarter) AS reached
+      FROM g WHERE rn = 1)
+SELECT ticker, fiscal_year, metric, quarter::INT AS quarter, guidance_id, low, high, midpoint, reached,
+       midpoint - reached AS needed,
+       CASE WHEN quarter < 4 THEN 'open' WHEN reached IS NULL OR midpoint IS NULL THEN 'NA' WHEN reached > high THEN 'above'
+            WHEN reached < low THEN 'below' ELSE 'within' END AS outcome
+FROM t
+"""

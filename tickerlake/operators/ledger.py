@@ -283,19 +283,27 @@ WHERE rn = 1
 """
 
 
-def pnl_clean_gold(ledger: DataFrame, aliases: dict[str, list[str]] | None = None) -> DataFrame:
-    """Deduplicated lines, money split into currency and amount, canonical segments, then exact
-    decimal totals per (segment, Period, currency). No exchange rates are applied."""
-    lines = money_parse(ledger_lines(ledger)).where(F.col("amount").isNotNull())
+def gold_totals(lines: DataFrame, aliases: dict[str, list[str]] | None = None, times: str | None = None) -> DataFrame:
+    """Exact totals and line counts per (segment, Period, currency) of ledger lines with a readable amount.
+
+    Money is split into currency and amount and segments are canonical; no exchange rates are applied.
+    ``times`` names a column with the times a line counts, -1 to take it out.
+    """
+    n = F.col(times) if times else F.lit(1)
     # Totals per raw spelling come first, so segments are matched on a few rows and nothing is joined.
-    spelled = lines.groupBy("Business_Segment", "Period", "currency").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")
+    spelled = money_parse(lines).where(F.col("amount").isNotNull()).groupBy("Business_Segment", "Period", "currency").agg(
+        F.sum(F.col("amount") * n.cast("decimal(1,0)")).alias("amount"), F.sum(n).cast("long").alias("n")
     )
     return segment_mapping(spelled, "Business_Segment", aliases).groupBy("segment", "Period", "currency").agg(
         F.sum("amount").cast("decimal(22,2)").alias("total_amount"), F.sum("n").alias("lines")
     )
 
 
+def pnl_clean_gold(ledger: DataFrame, aliases: dict[str, list[str]] | None = None) -> DataFrame:
+    """Totals over the ledger with one line per Row_Id."""
+    return gold_totals(ledger_lines(ledger), aliases)
+
+
 # ---------------------------------------------------------------- upserts and changes
 
 def merge_upsert(

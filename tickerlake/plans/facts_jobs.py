@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators import facts
+from tickerlake.operators import evidence, facts
 from tickerlake.workspace import read_table
 
 
@@ -46,3 +46,13 @@ def growth_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guidance_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.guidance_outcome(read_table(spark, data_dir, "estimates"), _facts(spark, data_dir))
+
+
+def annual_guidance_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-year guidance beside the results of each quarter."""
+    return facts.annual_guidance_track(read_table(spark, data_dir, "annual_guidance"), read_table(spark, data_dir, "reported_facts"))
+
+
+def figure_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where management stated each reported figure on the results call."""
+    return evidence.figure_evidence(read_table(spark, data_dir, "results_calls"), read_table(spark, data_dir, "reported_facts"))

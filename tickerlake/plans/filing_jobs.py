@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators import filings, transcripts
+from tickerlake.operators import annual_filings, filings, transcripts
 from tickerlake.workspace import read_table
 
 
@@ -72,3 +72,8 @@ def transcript_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commentary_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.commentary_themes(transcript_segment(spark, data_dir))
+
+
+def risk_factor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk factors that each company added, dropped or kept from one annual filing to the next."""
+    return annual_filings.risk_factor_changes(read_table(spark, data_dir, "annual_filings"))

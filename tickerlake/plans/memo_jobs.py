@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import facts, inference, memos, transcripts
+from tickerlake.operators import evidence, facts, inference, memos, transcripts
 from tickerlake.workspace import read_table, run_folder
 
 
@@ -22,6 +22,7 @@ def _memos(spark: SparkSession, data_dir: str) -> DataFrame:
         transcripts.commentary_themes(turns),
         facts.guidance_math(est, rf),
         facts.signal_flags(rf, est),
+        evidence.figure_evidence(calls, rf),
     )
 
 

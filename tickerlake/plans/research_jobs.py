@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import companies, market, research, retrieval
+from tickerlake.operators import annual_filings, companies, market, research, retrieval
 from tickerlake.plans.filing_jobs import corpus
 from tickerlake.workspace import read_table, run_folder
 
@@ -123,6 +123,13 @@ def company_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.company_passages(questions, scope, corpus(spark, data_dir))
 
 
+def section_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of each named company's latest annual filing, cited by document and section."""
+    questions = read_table(spark, data_dir, "questions")
+    scope = research.scope_guard(questions, read_table(spark, data_dir, "coverage"))
+    return annual_filings.section_citations(questions, scope, read_table(spark, data_dir, "annual_filings"))
+
+
 def question_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and filing figures that questions ask for, per company, with the filing they come from."""
     questions, coverage = read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "coverage")
