@@ -77,15 +77,55 @@ def test_history_union_reports_one_corrupt_file_and_a_missing_path(spark, tmp_pa
 def test_upsert_replaces_older_repeats_of_a_line(spark):
     from tickerlake.operators import ledger
     from tickerlake.plans import ledger_jobs
-    from tickerlake.sources.catalog import table_overwrite
+    from tickerlake.sources.keyed import write_keyed
 
     changes = spark.read.parquet(os.path.join(SMALL, "pnl_changes.parquet")).limit(1)
     newest = ledger.changes_as_lines(ledger.dedup_latest(changes)).select(*ledger.LEDGER_COLUMNS)
     older = newest.withColumn("Revenue", F.lit("1"))
-    table_overwrite(newest.union(older), "upsert_test.ledger")
+    write_keyed(newest.union(older), "upsert_test.ledger", "Row_Id")
     table, changed = ledger_jobs.upsert_ledger_table(spark, "upsert_test.ledger", changes)
-    assert changed and table.count() == 1 and table.exceptAll(newest).count() == 0
-    assert not ledger_jobs.upsert_ledger_table(spark, "upsert_test.ledger", changes)[1]
+    assert changed == 0 and table.count() == 1 and table.exceptAll(newest).count() == 0
+    assert ledger_jobs.upsert_ledger_table(spark, "upsert_test.ledger", changes)[1] is None
+
+
+def test_update_rewrites_only_touched_buckets(spark):
+    from tickerlake.sources.keyed import replace_keys, write_keyed
+
+    files = lambda: {b: f for b, f in spark.table("keyed_test.t").select("bucket", F.input_file_name()).distinct().collect()}
+    rows = spark.createDataFrame([(n, "old") for n in range(40)] + [(7, "old"), (None, "old")], "k long, v string")
+    write_keyed(rows, "keyed_test.t", "k", n_buckets=16)
+    before = files()
+    new = spark.createDataFrame([(7, "new"), (None, "old"), (99, "new"), (99, "new")], "k long, v string")
+    assert replace_keys(new, "keyed_test.t", "k") == 3
+    spark.catalog.refreshTable("keyed_test.t")
+    after = files()
+    assert 1 <= sum(before.get(b) != f for b, f in after.items()) <= 3
+    found = sorted(map(str, spark.table("keyed_test.t").drop("bucket").collect()))
+    kept = [(n, "old") for n in range(40) if n != 7]
+    assert found == sorted(map(str, spark.createDataFrame([*kept, *map(tuple, new.collect())], "k long, v string").collect()))
+    everything = spark.table("keyed_test.t").select("k").distinct()
+    assert replace_keys(new.limit(0), "keyed_test.t", "k", everything) == 0 and spark.table("keyed_test.t").count() == 0
+
+
+def test_finance_refresh_reports_changes(spark):
+    """Two nightly runs, a repeated one and one over unchanged input, against tables built afresh."""
+    from tickerlake.operators import filings, ledger
+    from tickerlake.plans.ledger_jobs import refresh_finance_data
+
+    export, changes, docs = (spark.read.parquet(os.path.join(SMALL, f"{t}.parquet")) for t in ("pnl_raw", "pnl_changes", "filing_docs"))
+    states = [(changes.where("changed_at < '2025-01-01'"), docs.where("received_at < '2025-01-01'")), (changes, docs), (changes, docs)]
+    before, wanted = {}, []
+    for run, (seen, texts) in enumerate(states, 1):
+        book = ledger.ledger_upsert(export, seen)
+        now = {"ledger": book, "gold": ledger.pnl_clean_gold(book), "filings": filings.field_extract(texts)}
+        for name, df in now.items():
+            wanted.append((run, name, df.count(), df.exceptAll(before[name]).count() if before else df.count()))
+        before = now
+        report = refresh_finance_data(spark, export, seen, texts, run, "refresh_test_data")
+    assert sorted(map(tuple, report.collect())) == sorted(wanted)
+    assert all(changed == 0 for run, _, _, changed in wanted if run == 3)
+    again = refresh_finance_data(spark, export, changes, docs, 3, "refresh_test_data")
+    assert sorted(map(tuple, again.collect())) == sorted(wanted)
 
 
 def test_reverted_document_is_extracted_again(spark):

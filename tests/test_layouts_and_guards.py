@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -118,19 +119,20 @@ def test_price_table_load_replaces_and_summarises(spark):
     assert spark.table("load_test.prices_summary").first().table_rows == stored.count()
 
 
-def test_zorder_rewrite_keeps_every_row(spark, tmp_path):
+def test_rewrites_keep_every_row_in_separate_ranges(spark, tmp_path):
     from tickerlake.sources import layout
 
     prices = spark.read.parquet(os.path.join(SMALL, "daily_prices.parquet"))
-    out = layout.clustered_rewrite(prices, str(tmp_path / "z"), ["company_name", "date", "volume"], 8, zorder=True)
+    out = layout.clustered_rewrite(prices, str(tmp_path / "z"), ["date", "company_name"], 8)
     assert out.exceptAll(prices).count() == 0 and prices.exceptAll(out).count() == 0
-    parts = glob.glob(str(tmp_path / "z" / "part-*.parquet"))
-    assert len(parts) <= 8
-    for column in ("company_name", "date", "volume"):
-        ranges = []
-        for part in parts:
-            values = [v for v in pq.read_table(part, columns=[column])[column].to_pylist() if v is not None]
-            ranges.append((min(values), max(values)))
-        middle = sorted(r[column] for r in prices.where(f"{column} is not null").select(column).collect())
-        middle = middle[len(middle) // 3]
-        assert sum(low <= middle <= high for low, high in ranges) < len(parts), f"a filter on {column} skips files"
+    dates = [pq.read_table(f, columns=["date"])["date"].drop_null() for f in glob.glob(str(tmp_path / "z" / "part-*.parquet"))]
+    ranges = sorted((pc.min(d).as_py(), pc.max(d).as_py()) for d in dates if len(d))
+    assert 1 < len(ranges) <= 8
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+
+
+def test_no_prices_give_no_top_month(spark):
+    from tickerlake.operators import market
+
+    prices = spark.read.parquet(os.path.join(SMALL, "daily_prices.parquet")).limit(0)
+    assert market.top_volume_month(prices).collect() == []

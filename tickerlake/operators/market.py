@@ -354,8 +354,9 @@ GROUP BY 1, 2
 
 
 def top_volume_month(prices: DataFrame, as_of: dt.date | None = None, k: int = 1) -> DataFrame:
-    """Tickers with the most total volume in the calendar month before ``as_of``'s month."""
-    as_of = as_of or latest_date(prices)
+    """Tickers with the most total volume in the calendar month before ``as_of``'s month, by default that of
+    the latest date; no rows if there is none."""
+    as_of = as_of or latest_date(prices) or dt.date(1970, 1, 1)
     month_start = (as_of.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     next_month = as_of.replace(day=1)
     totals = (

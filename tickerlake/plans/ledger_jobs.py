@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import ledger
 from tickerlake.sources.catalog import point_table, table_overwrite, write_version
+from tickerlake.sources.incremental import refresh_filings
+from tickerlake.sources.keyed import replace_keys, write_keyed
 from tickerlake.workspace import read_table, run_folder
 
 
@@ -58,37 +60,77 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.dedup_latest(read_table(spark, data_dir, "pnl_changes"))
 
 
-def upsert_ledger_table(spark: SparkSession, table: str, changes: DataFrame) -> tuple[DataFrame, bool]:
-    """Apply the change feed to the named ledger table; returns (table, whether anything changed).
+def upsert_ledger_table(spark: SparkSession, table: str, changes: DataFrame) -> tuple[DataFrame, int | None]:
+    """Apply the change feed to the bucketed ledger table; returns the ledger and how many of its lines it
+    didn't hold before, or None if there was nothing to do.
 
-    When every changed line is in the table once, as its newest change, the run is a no-op and
-    nothing is written. Otherwise the merged ledger is written as a new version and the table repointed.
+    When every changed line is in the table once, as its newest change, nothing is written. Otherwise
+    only buckets with an outdated line are rewritten.
     """
-    current = spark.table(table)
+    current = spark.table(table).select(*ledger.LEDGER_COLUMNS)
     newest = ledger.changes_as_lines(ledger.dedup_latest(changes))
     line = F.struct(*ledger.LEDGER_COLUMNS)
     wanted = newest.select("Row_Id", line.alias("wanted"))
     held = current.join(wanted.select("Row_Id"), "Row_Id", "left_semi").groupBy("Row_Id")
     held = held.agg(F.count("*").alias("n"), F.max(line).alias("held"))
-    pending = wanted.join(held, "Row_Id", "left").where("n is null or n > 1 or not (held <=> wanted)")
-    if pending.limit(1).count() == 0:
-        return current, False
-    merged = ledger.merge_upsert(current.select(*ledger.LEDGER_COLUMNS), newest, ["Row_Id"])
-    path = run_folder(spark, f"tables/{table}")
-    merged.write.parquet(path)
-    return point_table(spark, table, path), True
+    pending = wanted.join(held, "Row_Id", "left").where("n is null or n > 1 or not (held <=> wanted)").select("wanted.*")
+    path = run_folder(spark, f"staging/{table}")
+    pending.write.parquet(path)
+    pending = spark.read.parquet(path)
+    changed = replace_keys(pending, table, "Row_Id") if pending.limit(1).count() else None
+    return spark.table(table).select(*ledger.LEDGER_COLUMNS), changed
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, table: str = "finance.ledger") -> DataFrame:
     """Load the landed export into the ledger table, apply the change feed, then apply it again to
     show the second run is a no-op. Returns the ledger table."""
-    write_version(_raw(spark, data_dir), table)
+    write_keyed(_raw(spark, data_dir), table, "Row_Id")
     changes = read_table(spark, data_dir, "pnl_changes")
     upsert_ledger_table(spark, table, changes)
     result, changed_again = upsert_ledger_table(spark, table, changes)
-    if changed_again:
+    if changed_again is not None:
         raise RuntimeError("applying the same changes twice changed the ledger")
-    return result.select(*ledger.LEDGER_COLUMNS)
+    return result
+
+
+REPORT_SCHEMA = "run int, table_name string, rows long, changed long"
+
+
+def refresh_finance_data(
+    spark: SparkSession, export: DataFrame, changes: DataFrame, docs: DataFrame, run: int, database: str = "finance_data"
+) -> DataFrame:
+    """Nightly refresh of three tables of ``database``: ``ledger``, its ``gold`` totals and the extracted ``filings``.
+
+    ``export`` starts the ledger; after that ``changes`` and ``docs`` bring what has come since, and may repeat
+    what was seen before. Each step reads the stored result of the one before and starts only once that
+    succeeded; a failed run can be repeated. Returns the stored ``refresh_report``: per run and
+    table its rows and how many of them are new, repeats counted.
+    """
+    names = {t: f"{database}.{t}" for t in ("ledger", "gold", "filings", "refresh_report")}
+    report = []
+
+    def done(table: str, changed: int) -> None:
+        report.append((run, table, spark.table(names[table]).count(), changed))
+
+    if spark.catalog.tableExists(names["ledger"]):
+        done("ledger", upsert_ledger_table(spark, names["ledger"], changes)[1] or 0)
+    else:
+        done("ledger", write_keyed(ledger.ledger_upsert(export, changes), names["ledger"], "Row_Id").count())
+
+    before = spark.table(names["gold"]) if spark.catalog.tableExists(names["gold"]) else None
+    path = run_folder(spark, f"tables/{names['gold']}")
+    ledger.pnl_clean_gold(spark.table(names["ledger"])).write.parquet(path)
+    gold = spark.read.parquet(path)
+    changed = gold.exceptAll(before).count() if before else gold.count()
+    point_table(spark, names["gold"], path)
+    done("gold", changed)
+
+    done("filings", refresh_filings(spark, docs, names["filings"])[1])
+
+    rows = spark.createDataFrame(report, REPORT_SCHEMA)
+    if spark.catalog.tableExists(names["refresh_report"]):  # a repeated run replaces its report
+        rows = spark.table(names["refresh_report"]).where(F.col("run") != run).unionByName(rows)
+    return write_version(rows, names["refresh_report"])
 
 
 def ledger_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

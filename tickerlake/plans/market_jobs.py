@@ -185,14 +185,10 @@ def clustered_rewrite(
     return layout.clustered_rewrite(prices, out_path, ["company_name", "date"], n_files)
 
 
-def price_zorder_rewrite(
-    spark: SparkSession, data_dir: str, n_files: int = 16, out_path: str | None = None
-) -> DataFrame:
-    """Rewrite the price table Z-ordered on (company_name, date, volume) into at most ``n_files``
-    files, so filters on any of those columns can skip files by their min/max statistics."""
+def price_date_rewrite(spark: SparkSession, data_dir: str, n_files: int = 16, out_path: str | None = None) -> DataFrame:
+    """Rewrite the price table by date, then ticker, for reports on all tickers over some days."""
     prices = read_table(spark, data_dir, "daily_prices")
-    out_path = out_path or run_folder(spark, "zordered_prices")
-    return layout.clustered_rewrite(prices, out_path, ["company_name", "date", "volume"], n_files, zorder=True)
+    return layout.clustered_rewrite(prices, out_path or run_folder(spark, "prices_by_date"), ["date", "company_name"], n_files)
 
 
 def call_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:

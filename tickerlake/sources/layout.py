@@ -1,51 +1,18 @@
 """Rewriting a dataset into few files laid out for data skipping.
 
 Parquet keeps min and max statistics per file and row group. When rows are range-partitioned and
-sorted on the columns that filters use, those statistics let a scan skip whole files. A Z-order
-key interleaves the bits of several columns so that filters on any of them can skip.
+sorted on the columns that filters use, those statistics let a scan skip whole files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Rows from which the bucket boundaries are taken. They shape the layout only, never the rows.
-SAMPLED_ROWS = 20_000
-
-
-def zorder_key(df: DataFrame, cols: list[str], bits: int = 6) -> Column:
-    """Interleave the bits of each column's quantile bucket into one long (Morton order).
-
-    Every column is cut into up to ``2**bits`` buckets of about equal numbers of rows, so that each
-    of its bits halves the rows, whatever its type or spread. Nulls are in the first bucket.
-    """
-    share = min(1.0, SAMPLED_ROWS / max(df.count(), 1))
-    sample = df.select(*cols).sample(share, seed=7).collect()
-    key = F.lit(0).cast("long")
-    for i, col in enumerate(cols):
-        values = sorted(row[col] for row in sample if row[col] is not None)
-        cuts = [values[len(values) * k >> bits] for k in range(1, 1 << bits)] if values else []
-        passed = [F.when(F.col(col) >= F.lit(cut), 1).otherwise(0) for cut in cuts]
-        bucket = sum(passed, F.lit(0))
-        for j in range(bits):
-            bit = F.shiftright(bucket, j).bitwiseAND(F.lit(1)).cast("long")
-            key = key.bitwiseOR(F.shiftleft(bit, j * len(cols) + i))
-    return key
-
-
-def clustered_rewrite(
-    df: DataFrame, path: str, cols: list[str], n_files: int, zorder: bool = False
-) -> DataFrame:
-    """Write ``df`` to ``path`` as at most ``n_files`` files: range-partitioned and sorted on
-    ``cols`` (nulls first), or on their Z-order key. Returns the rewritten dataset."""
-    if zorder:
-        out = df.withColumn("_z", zorder_key(df, cols)).repartitionByRange(n_files, "_z").sortWithinPartitions(
-            "_z", *cols
-        ).drop("_z")
-    else:
-        keys = [F.col(c).asc_nulls_first() for c in cols]
-        out = df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
-    out.write.parquet(path)
+def clustered_rewrite(df: DataFrame, path: str, cols: list[str], n_files: int) -> DataFrame:
+    """Write ``df`` to ``path`` as at most ``n_files`` files, range-partitioned and sorted on ``cols`` (nulls
+    first). Returns the rewritten dataset."""
+    keys = [F.col(c).asc_nulls_first() for c in cols]
+    df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -1,17 +1,16 @@
 """A stored search index kept in line with its documents, without rebuilding it.
 
-The index is split into buckets by document id. A refresh embeds only new and changed documents and
-rewrites only the buckets in which something changed; the catalog table ``name`` says where each
-bucket's current files are. Readers see the old index until that table is replaced.
+The index is one table in buckets by document id. A refresh embeds only new and changed documents and
+rewrites only the buckets in which something changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.retrieval import doc_chunk, hashed_embedding
-from tickerlake.sources.catalog import write_version
+from tickerlake.sources.keyed import replace_keys, write_keyed
 from tickerlake.workspace import run_folder
 
 # One row per chunk, and one row without a chunk per document, which records the document's version.
@@ -21,64 +20,39 @@ _STORED = (
 )
 
 
-def _bucket(doc_id: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(n_buckets)).cast("int").alias("bucket")
-
-
-def _stored_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(_STORED).parquet(*paths) if paths else spark.createDataFrame([], _STORED)
-
-
-def _bucket_paths(spark: SparkSession, name: str) -> dict[int, str]:
-    """Folder of each bucket's current files: at most one entry per bucket."""
-    return dict(spark.table(name).select("bucket", "path").collect()) if spark.catalog.tableExists(name) else {}
-
-
 def read_index(spark: SparkSession, name: str) -> DataFrame:
     """All chunks of the index ``name`` with their text and vector."""
-    rows = _stored_rows(spark, list(_bucket_paths(spark, name).values()))
-    return rows.where("chunk_index is not null").select(
+    return spark.table(name).where("chunk_index is not null").select(
         "doc_id", "chunk_index", "doc_type", "ticker", "text", "embedding"
     )
 
 
-def refresh_index(spark: SparkSession, docs: DataFrame, name: str, n_buckets: int = 256) -> tuple[DataFrame, int]:
+def refresh_index(spark: SparkSession, docs: DataFrame, name: str, n_buckets: int = 64) -> tuple[DataFrame, int]:
     """Bring index ``name`` in line with ``docs`` (doc_id, doc_type, ticker, text).
 
     Chunks of withdrawn documents and of outdated texts are removed. Rows that share an id are one
     document. Returns the index and the number of documents added, changed or withdrawn; if there are
-    none, nothing is written. ``n_buckets`` must stay the same for the life of an index.
+    none, nothing is written. ``n_buckets`` counts when the index is first built.
     """
-    paths = _bucket_paths(spark, name)
+    if not spark.catalog.tableExists(name):
+        write_keyed(spark.createDataFrame([], _STORED), name, "doc_id", n_buckets)
     # A sum of row hashes doesn't depend on the order of rows and is combined before the shuffle.
     row_hash = F.xxhash64("doc_type", "ticker", "text").cast("decimal(38,0)")
     now = docs.groupBy("doc_id").agg(F.sum(row_hash).cast("decimal(38,0)").alias("version"))
-    held = _stored_rows(spark, list(paths.values())).where("chunk_index is null")
+    held = spark.table(name).where("chunk_index is null")
     held = held.select(F.col("doc_id").alias("held_id"), F.col("version").alias("held_version"))
     changed = now.join(held, F.col("doc_id").eqNullSafe(F.col("held_id")), "full_outer")
     changed = changed.where("not (version <=> held_version)").select(
         F.when(F.col("version").isNull(), F.col("held_id")).otherwise(F.col("doc_id")).alias("changed_id"), "version"
     )
-    folder = run_folder(spark, f"search_index/{name}")
-    changed.write.parquet(f"{folder}/changed")
-    changed = spark.read.parquet(f"{folder}/changed")
+    folder = run_folder(spark, f"staging/{name}")
+    changed.write.parquet(folder)
+    changed = spark.read.parquet(folder)
     n_changed = changed.count()
-    if not n_changed:
-        return read_index(spark, name), 0
-
-    same_id = F.col("doc_id").eqNullSafe(F.col("changed_id"))
-    fresh = docs.join(changed.where("version is not null"), same_id)
-    chunks = doc_chunk(fresh, keep=("version",)).withColumn("embedding", hashed_embedding("text"))
-    marks = changed.where("version is not null").withColumnRenamed("changed_id", "doc_id")
-    touched = {r.bucket for r in changed.select(_bucket("changed_id", n_buckets)).distinct().collect()}
-    kept = _stored_rows(spark, [paths[b] for b in sorted(touched & paths.keys())]).join(changed, same_id, "left_anti")
-    columns = kept.columns
-    rows = kept.unionByName(chunks.select(*columns)).unionByName(marks, allowMissingColumns=True)
-    rows = rows.select(*columns, _bucket("doc_id", n_buckets)).hint("rebalance", "bucket")
-    rows.write.partitionBy("bucket").parquet(f"{folder}/buckets")
-
-    filled = spark.read.schema(f"{_STORED}, bucket int").parquet(f"{folder}/buckets").select("bucket").distinct()
-    current = {b: p for b, p in paths.items() if b not in touched}
-    current |= {r.bucket: f"{folder}/buckets/bucket={r.bucket}" for r in filled.collect()}
-    write_version(spark.createDataFrame(sorted(current.items()), "bucket int, path string"), name)
+    if n_changed:
+        marks = changed.where("version is not null").withColumnRenamed("changed_id", "doc_id")
+        fresh = docs.join(changed.where("version is not null"), F.col("doc_id").eqNullSafe(F.col("changed_id")))
+        chunks = doc_chunk(fresh, keep=("version",)).withColumn("embedding", hashed_embedding("text")).drop("start_token", "n_tokens")
+        rows = chunks.unionByName(marks, allowMissingColumns=True)
+        replace_keys(rows, name, "doc_id", changed.withColumnRenamed("changed_id", "doc_id"))
     return read_index(spark, name), n_changed
