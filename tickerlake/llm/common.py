@@ -27,15 +27,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_limit(at_most: int, total: int) -> int:
+    """The 64-bit hash up to which about ``at_most`` of ``total`` rows lie, however small that share is."""
+    return min(at_most * 2**64 // max(total, at_most, 1) - 2**63, 2**63 - 1)
+
+
 def hashed_sample(rows: DataFrame, at_most: int, *cols: str) -> DataFrame:
-    """About ``at_most`` rows, or all if there are no more, picked by a 64-bit hash of ``cols``.
+    """About ``at_most`` rows, or all if there are no more, picked by a hash of ``cols``.
 
-    The same rows are picked in every run, and equal rows together. The share may be as small as it likes.
+    The same rows are picked in every run, and equal rows together.
     """
-    total = rows.count()
-    if total <= at_most:
-        return rows
-    return rows.where(F.xxhash64(*cols) < at_most * 2**64 // total - 2**63)
+    return rows.where(F.xxhash64(*cols) <= hash_limit(at_most, rows.count()))
 
 
 def ascii_lower(text: Column) -> Column:

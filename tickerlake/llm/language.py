@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.common import stored
+from tickerlake.llm.common import hash_limit, stored
 
 UNKNOWN = "und"
 LONGEST = 5  # characters of the longest n-gram
@@ -79,17 +79,18 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from texts whose language is known.
 
-    At most about ``max_docs`` different texts are used, picked by their hash; a text counts once,
-    however many copies it has, so a large group of copies can't outgrow that bound. Spark counts the
+    At most about ``max_docs`` different texts are used, picked by their hash, with an equal part for each
+    language, so that rare ones are learned too. A text counts once, however many copies it has, so a large
+    group of copies can't outgrow that bound. Each language's share of all rows is its prior. Spark counts the
     words; the ``max_words`` most frequent words and ``max_grams`` most frequent n-grams come to the
     driver, so the model's size doesn't depend on the corpus. Rows with a null language or text teach nothing.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    share = min(1.0, max_docs / max(rows.count(), 1))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
-    shares = {r.lang: r["count"] for r in picked.groupBy("lang").count().collect()}
+    shares = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not shares:
         return LanguageModel([], np.zeros(0), {}, {}, np.zeros((0, 0)))
+    limits = [F.lit(x) for lang, n in shares.items() for x in (lang, hash_limit(max(max_docs // len(shares), 1), n))]
+    picked = rows.where(F.xxhash64("text") <= F.create_map(*limits)[F.col("lang")]).distinct()
     languages = sorted(shares)
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))
     counts = picked.select("lang", words.alias("entry")).where("entry <> ''").groupBy("lang", "entry").count()

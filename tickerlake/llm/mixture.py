@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.common import stored
 
-# Largest mean repetition of a source: exp(-rate), where the inversion starts, must stay above zero.
-MAX_RATE = 500.0
+# exp(-rate), where the inversion starts, must stay above zero; higher rates are drawn in equal parts.
+PART_RATE = 500.0
 
 
 def source_rates(
@@ -35,7 +35,7 @@ def source_rates(
     every = every.first()
     rate = F.lit(size * (every.all_chars or 0.0)) * F.col("weight") / F.lit(every.all_weights or 1.0) / F.col("chars")
     rate = F.when(F.col("chars") > 0, rate).otherwise(0.0)
-    return totals.select("source", F.least(rate, F.lit(MAX_RATE)).alias("rate"))
+    return totals.select("source", rate.alias("rate"))
 
 
 def poisson_steps(rate: Column) -> Column:
@@ -63,8 +63,8 @@ def mix_sources(
     """Repeat or leave out documents so that sources reach their target shares, in a random order.
 
     A document's id and ``seed`` give a fixed uniform number; the number of copies is the value at
-    which the Poisson distribution of its source's mean repetition reaches it. So a rerun gives the
-    same copies, and each document is decided alone, however many rows its source has.
+    which the Poisson distribution of its source's mean repetition reaches it. A high mean is a sum of
+    Poisson numbers, each with its own uniform number. So a rerun gives the same copies, and each document is decided alone, however many rows its source has.
 
     Returns the rows of ``docs`` with a ``copy`` number from 1 (replacing a column of that name),
     in an order shuffled over all partitions. A null source is a source of its own. Empty and null
@@ -73,13 +73,19 @@ def mix_sources(
     """
     chars = F.greatest(F.coalesce(F.char_length(F.col(text_col)), F.lit(1)), F.lit(1))
     rates = source_rates(docs.select(F.col(source_col).alias("source"), chars.alias("chars")), weights, smoothing, size)
-    steps = stored(rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")), "rates")
-    number = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), text_col)).otherwise(
-        F.xxhash64(F.lit(seed), F.col(id_col))
-    )
-    uniform = (F.shiftrightunsigned(number, 11).cast("double") + 0.5) / float(1 << 53)
+    parts = F.greatest(F.ceil(F.col("rate") / PART_RATE), F.lit(1)).cast("int")
+    steps = rates.select(F.col("source").alias("_source"), parts.alias("_parts"), (F.col("rate") / parts).alias("_rate"))
+    steps = stored(steps.select("_source", "_parts", poisson_steps(F.col("_rate")).alias("_steps")), "rates")
+    missing = F.col(id_col).isNull()
+    number = F.when(missing, F.xxhash64(F.lit(seed), text_col)).otherwise(F.xxhash64(F.lit(seed), F.col(id_col)))
     kept = [c for c in docs.columns if c != "copy"]
-    copies = F.size(F.filter("_steps", lambda p: p < uniform))
+
+    def drawn(number: Column) -> Column:
+        uniform = (F.shiftrightunsigned(number, 11).cast("double") + 0.5) / float(1 << 53)
+        return F.size(F.filter("_steps", lambda p: p < uniform))
+
+    more = F.reduce(F.sequence(F.lit(2), F.col("_parts")), F.lit(0), lambda n, part: n + drawn(F.xxhash64(number, part)))
+    copies = drawn(number) + F.when(F.col("_parts") > 1, more).otherwise(0)
     return (
         docs.select(*kept)
         .join(steps, F.col(source_col).eqNullSafe(F.col("_source")))
