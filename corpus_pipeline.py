@@ -21,11 +21,16 @@ from tickerlake.workspace import read_table
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """Rename columns that an operator would replace; ``toDF(*docs.columns)`` gives them back their names."""
+    return docs.toDF(*[f"own_{n}_{c}" if c.lower() in names else c for n, c in enumerate(docs.columns)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts whose language can't be told, such as tables of digits or symbols."""
-    model = language.fit_languages(docs)
-    found = language.detect_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(*docs.columns)
+    rows = _set_aside(docs, "lang_pred", "score")
+    found = language.detect_languages(rows, language.fit_languages(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(*rows.columns).toDF(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,12 +42,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents that contain a passage of a benchmark item."""
     found = decontaminate.benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"))
     leaks = stored(found.where("contaminated").select(F.col("doc_id").alias("leak_id")).distinct(), "benchmark_leaks")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left_anti")
+    rows = _set_aside(docs, "leak_id")
+    return rows.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left_anti").toDF(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace emails, IP addresses, card and phone numbers by their kind."""
-    clean = personal_data.redact(docs, personal_data.fit_span_model(docs))
+    clean = personal_data.redact(_set_aside(docs, "exact", "spans"), personal_data.fit_span_model(docs)).toDF(*docs.columns)
     return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
