@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import chain
 
@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from tickerlake.llm.common import stored
 
 # Characters of text tokenized at a time; a longer text is taken alone.
-_SLICE = 1_000_000
+_SLICE = 250_000
 # Words that a task remembers before it starts afresh.
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 200_000
 # A word with the blanks before it. Other white space stays with its neighbours, as do blanks after it or at the end.
 _WORD = re.compile(r" ++(?:[^ ]++(?:(?<=\s) ++| ++$)?)*+")
 # At most this many token pairs can hold more than 1 / HOT_PAIRS of all links each.
@@ -138,7 +138,7 @@ class _Aligner:
             yield n_a, n_b, n_groups, sha256(text).hexdigest(), found, total
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+def _slices(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     part, size = [], 0
     for text in texts:
         if part and size + len(text or "") > _SLICE:
@@ -174,7 +174,7 @@ def align_tokens(
         aligner = _Aligner(*shared.value)
         for batch in batches:
             at = 0
-            for texts in _slices(batch.column(1).to_pylist()):
+            for texts in _slices(text.as_py() for text in batch.column(1)):
                 if len(aligner.places) > _WORDS_KEPT:
                     aligner.forget()
                 columns = zip(*aligner.describe(texts), strict=True)
