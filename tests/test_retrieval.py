@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.conftest import DATA_ROOT, SMALL
-from tickerlake.operators import ledger, retrieval
+from tickerlake.operators import cell_index, ledger, retrieval
 from tickerlake.plans import research_jobs
 from tickerlake.workspace import read_table
 
@@ -70,15 +70,51 @@ def test_not_found_rows(spark):
     assert sorted((r.question_id, r.found, r.rank) for r in rows) == [(1, False, None), (2, False, None)]
 
 
+def _index(vectors, path, n_cells, **training):
+    cell_index.train_cells(vectors, n_cells, **training).write.parquet(f"{path}/trained")
+    trained = vectors.sparkSession.read.parquet(f"{path}/trained")
+    index = cell_index.place_in_cells(vectors, trained)
+    return index, trained
+
+
 def test_probing_every_cell_equals_exact_search(spark, tmp_path):
     vectors = research_jobs.stored_chunk_vectors(spark, SMALL, str(tmp_path / "vectors"))
-    model = retrieval.train_centroids(vectors, 4, max_iter=5)
-    index = retrieval.assign_cells(vectors, model)
+    index, _ = _index(vectors, tmp_path, 12)
     questions = read_table(spark, SMALL, "questions")
-    probed = retrieval.retrieve_topk_probed(questions, index, retrieval.unit_centroids(model), k=5, n_probe=4)
     exact = retrieval.retrieve_topk(questions, vectors.select("doc_id", "chunk_index", "embedding"), k=5)
     cols = ["question_id", "rank", "doc_id", "chunk_index", "found"]
-    assert sorted(map(tuple, probed.select(cols).collect()), key=str) == sorted(map(tuple, exact.select(cols).collect()), key=str)
+    for shelf_rows in (7, 8192):  # many shelves, and one for all cells
+        cells = cell_index.shelve_cells(index, shelf_rows)
+        probed = cell_index.search_cells(questions, index, cells, k=5, n_probe=cells.count())
+        assert sorted(map(tuple, probed.select(cols).collect()), key=str) == sorted(map(tuple, exact.select(cols).collect()), key=str)
+
+
+def test_vectors_lie_in_the_nearest_cell_of_the_nearest_area(spark, tmp_path):
+    vectors = research_jobs.stored_chunk_vectors(spark, SMALL, str(tmp_path / "vectors"))
+    index, trained = _index(vectors, tmp_path, 12)
+    cells = trained.collect()
+    far = lambda vector, centroid: float(((np.array(vector) - np.array(centroid)) ** 2).sum())
+    placed = index.collect()
+    assert len(placed) == vectors.count() and len({c.area for c in cells}) > 1
+    for r in placed:
+        area = min(far(r.embedding, c.area_centroid) for c in cells)
+        here = {c.cell: far(r.embedding, c.centroid) for c in cells if c.area == r.area}
+        assert min(far(r.embedding, c.area_centroid) for c in cells if c.area == r.area) <= area + 1e-9
+        assert here[r.cell] <= min(here.values()) + 1e-9
+
+
+def test_index_of_copies_and_of_nothing(spark, tmp_path):
+    texts = [f"term{i} term{i % 7} common" for i in range(60)] + ["same words everywhere"] * 40 + ["", None]
+    chunks = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "doc_id long, chunk_index int, text string")
+    questions = spark.createDataFrame([(1, "same words"), (2, "term5"), (3, None)], "question_id long, text string")
+    for name, rows in (("copies", chunks), ("nothing", chunks.limit(0))):
+        vectors = retrieval.chunk_embed(rows)
+        index, _ = _index(vectors, tmp_path / name, 16, per_cell=3, area_rows=10)
+        found = cell_index.search_cells(questions, index, cell_index.shelve_cells(index, 8), k=3).collect()
+        hits = {q: sorted(r.doc_id for r in found if r.question_id == q and r.found) for q in (1, 2, 3)}
+        assert index.count() == rows.count()
+        assert hits[1] == ([60, 61, 62] if name == "copies" else []) and hits[3] == []
+        assert {r.question_id for r in found} == {1, 2, 3}
 
 
 @settings(max_examples=25, deadline=None)
@@ -139,14 +175,20 @@ def test_batch_infer_records_errors_per_row(spark):
     assert got[3][0] is None and "model unavailable" in got[3][1]
 
 
-def test_probed_search_finds_most_of_the_exact_hits(spark, tmp_path):
-    folder, path = os.path.join(DATA_ROOT, "sf0.01"), str(tmp_path / "index")
-    index = research_jobs.knowledge_index_build(spark, folder, out_path=path)
+def test_probed_search_finds_nine_tenths_and_reads_a_falling_share(spark, tmp_path):
     hit = lambda rows: {(r.question_id, r.doc_id, r.chunk_index) for r in rows.where("found").collect()}
-    exact = hit(research_jobs.retrieve_topk(spark, folder))
-    probed = hit(research_jobs.retrieve_topk_probed(spark, folder, index_path=path))
-    assert len(exact & probed) >= 0.9 * len(exact)
-    assert index.select("cell").distinct().count() > 16
+    read = []
+    for size in ("sf0.01", "sf0.1"):
+        folder, path = os.path.join(DATA_ROOT, size), str(tmp_path / size)
+        index = research_jobs.knowledge_index_build(spark, folder, out_path=path)
+        exact = hit(research_jobs.retrieve_topk(spark, folder))
+        probed = hit(research_jobs.retrieve_topk_probed(spark, folder, index_path=path))
+        assert len(exact & probed) >= 0.9 * len(exact)
+        cells, questions = spark.read.parquet(f"{path}/cells"), read_table(spark, folder, "questions")
+        near = cell_index.probe_cells(retrieval.question_vectors(questions), cells, cell_index.probe_count(cells.count()))
+        n_read = near.join(cells, "cell").agg({"n_vectors": "sum"}).first()[0]
+        read.append(n_read / questions.count() / index.count())
+    assert read[1] < 0.7 * read[0]
 
 
 def test_answers_cite_only_documents_of_the_companies_asked_about(spark):

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import annual_filings, companies, market, research, retrieval
+from tickerlake.operators import annual_filings, cell_index, companies, market, research, retrieval
 from tickerlake.plans.filing_jobs import corpus
 from tickerlake.workspace import read_table, run_folder
 
@@ -41,46 +39,41 @@ def centroid_training(spark: SparkSession, data_dir: str, n_cells: int = 16) ->
     return retrieval.centroid_table(spark, model)
 
 
-def index_cells(vectors: DataFrame) -> int:
-    """Cells for an index: the root of the number of vectors, so cells and their sizes grow alike."""
-    return max(16, math.isqrt(vectors.count()))
-
-
 def knowledge_index_build(
     spark: SparkSession, data_dir: str, n_cells: int | None = None, out_path: str | None = None
 ) -> DataFrame:
-    """Whole indexing job: corpus union, chunking, embedding, centroid training and the index
-    written partitioned by cell, so a probe reads only the cells it needs."""
+    """Whole indexing job: corpus union, chunking, embedding, training of areas and cells, and the
+    index written by area with its cells in order."""
     out_path = out_path or run_folder(spark, "knowledge_index")
     vectors = stored_chunk_vectors(spark, data_dir, f"{out_path}/vectors")
-    model = retrieval.train_centroids(vectors, n_cells or index_cells(vectors))
-    retrieval.centroid_table(spark, model).write.parquet(f"{out_path}/centroids")
-    # A cell's vectors meet in one task and so in one file; Spark splits cells that are too large.
-    indexed = retrieval.assign_cells(vectors, model).hint("rebalance", "cell")
-    indexed.write.partitionBy("cell").parquet(f"{out_path}/index")
-    return spark.read.parquet(f"{out_path}/index")
+    trained = cell_index.train_cells(vectors, n_cells or cell_index.cell_count(vectors.count()))
+    trained.write.parquet(f"{out_path}/trained")
+    trained = spark.read.parquet(f"{out_path}/trained")
+    # An area's vectors meet in one task and so in one file; Spark splits areas that are too large.
+    indexed = cell_index.place_in_cells(vectors, trained).hint("rebalance", "area")
+    indexed.sortWithinPartitions("area", "cell").write.partitionBy("area").parquet(f"{out_path}/index")
+    index = spark.read.schema(indexed.schema).parquet(f"{out_path}/index")
+    cell_index.shelve_cells(index).write.parquet(f"{out_path}/cells")
+    return index
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, n_cells: int | None = None) -> DataFrame:
-    """Assign every chunk vector to its nearest trained centroid and store the index by cell."""
+    """Assign every chunk vector to its nearest trained cell and store the index by area and cell."""
     return knowledge_index_build(spark, data_dir, n_cells)
 
 
 def retrieve_topk_probed(
-    spark: SparkSession, data_dir: str, index_path: str | None = None, probed: float = 0.45, k: int = 5
+    spark: SparkSession, data_dir: str, index_path: str | None = None, n_probe: int | None = None, k: int = 5
 ) -> DataFrame:
-    """Approximate top-k per question searching only the share ``probed`` of the index cells.
+    """Approximate top-k per question searching only its ``n_probe`` nearest cells of the index.
 
     ``index_path`` is a folder written by ``knowledge_index_build``; without one an index is built.
     """
     if index_path is None:
         index_path = run_folder(spark, "knowledge_index")
         knowledge_index_build(spark, data_dir, out_path=index_path)
-    index = spark.read.parquet(f"{index_path}/index")
-    centroids = retrieval.read_centroids(spark.read.parquet(f"{index_path}/centroids"))
-    return retrieval.retrieve_topk_probed(
-        read_table(spark, data_dir, "questions"), index, centroids, k=k, n_probe=math.ceil(probed * len(centroids))
-    )
+    index, cells = (spark.read.parquet(f"{index_path}/{part}") for part in ("index", "cells"))
+    return cell_index.search_cells(read_table(spark, data_dir, "questions"), index, cells, k, n_probe)
 
 
 def ticker_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
