@@ -27,7 +27,9 @@ BLOCKED_TERMS = (
     "replica watches", "essay writing", "click farm", "link exchange", "wp login php", "checkout",
 )
 
-_RULES = "rule string, verdict string, pattern string, literals array<string>"
+# The strongest kind of rule that fits an address decides.
+_TERM, _WILDCARD, _SITE = range(3)
+_RULES = "kind int, rule string, verdict string, pattern string, literals array<string>"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -49,27 +51,48 @@ def compile_rules(site_rules: Sequence[tuple[str, str]], blocked_terms: Sequence
     for verdict, rule in site_rules:
         host, slash, path = rule.partition("/")
         pattern = rf"^(?:[^/]*\.)?\Q{host.lower()}\E" + (rf"\Q/{path}\E" if slash else "(?:/|$)")
-        rows.append((rule, verdict, pattern, _literals(host.lower())))
+        rows.append((_SITE, rule, verdict, pattern, _literals(host.lower())))
     for term in blocked_terms:
         words = _literals(term)
-        rows.append((None, "block", rf"(?i)(?<![a-z0-9]){'[-._/]'.join(words)}(?![a-z0-9])", words))
+        rows.append((_TERM, None, "block", rf"(?i)(?<![a-z0-9]){'[-._/]'.join(words)}(?![a-z0-9])", words))
     if not all(literals for *_, literals in rows):
         raise ValueError("each rule needs a host or a term with a letter or digit from a-z and 0-9")
     return rows
 
 
+def compile_wildcards(rules: DataFrame) -> DataFrame:
+    """Wildcard rules (``rule``, ``verdict``) in the form of ``compile_rules``, without leaving Spark.
+
+    A rule describes a whole host and path; ``*`` stands for any characters, and case is ignored. Only
+    words that no ``*`` touches are literals. A rule with none waits under the empty word, which every
+    address has. Rows without a rule or with another verdict than allow or block are left out.
+    """
+    quoted = F.replace(F.replace("rule", F.lit("\\"), F.lit(r"\E\\\Q")), F.lit("*"), F.lit(r"\E.*\Q"))
+    pieces = F.split(ascii_lower(F.col("rule")), "[^a-z0-9*]+")
+    literals = F.filter(pieces, lambda w: (w != "") & ~F.contains(w, F.lit("*")))
+    return rules.where("rule is not null and verdict in ('allow', 'block')").distinct().select(
+        F.lit(_WILDCARD).alias("kind"),
+        "rule",
+        "verdict",
+        F.concat(F.lit(r"(?is)\A\Q"), quoted, F.lit(r"\E\z")).alias("pattern"),
+        F.when(F.size(literals) > 0, literals).otherwise(F.array(F.lit(""))).alias("literals"),
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     site_rules: Sequence[tuple[str, str]] = SITE_RULES,
     blocked_terms: Sequence[str] = BLOCKED_TERMS,
+    wildcards: DataFrame | None = None,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
     """Allow or block every page by its address.
 
     A site rule fits its host and all subdomains if the path starts with the rule's; the longest
-    fitting rule decides. Addresses that no site rule fits are blocked if they contain a blocked
-    term, and allowed otherwise. Each rule waits under the one of its literal words that is rarest
+    fitting rule decides. For other addresses the longest fitting rule of ``wildcards`` does, a table
+    with ``rule`` and ``verdict`` such as ``*.shop/*/cart*`` and ``block``; of equal rules with both
+    verdicts, block wins. The rest are blocked if they contain a blocked term, and allowed otherwise. Each rule waits under the one of its literal words that is rarest
     in the addresses at hand, so an address runs only the expressions that its own words fetch.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` for each
@@ -79,10 +102,13 @@ def judge_urls(
     host, path = host_and_path(F.col(url_col))
     judged = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     places = judged.select("host", "path").distinct()
-    words = F.array_distinct(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z0-9]+"))
+    words = F.split(ascii_lower(F.concat_ws("/", "host", "path")), "[^a-z0-9]+")
+    words = F.array_union(words, F.array(F.lit("")))
     words = places.select("host", "path", F.explode(words).alias("word"))
 
     rules = pages.sparkSession.createDataFrame(compile_rules(site_rules, blocked_terms), _RULES)
+    if wildcards is not None:
+        rules = stored(rules.unionByName(compile_wildcards(wildcards)), "url_patterns")
     literals = rules.select("pattern", F.explode("literals").alias("word"))
     seen = words.join(literals.select("word").distinct(), "word", "left_semi").groupBy("word").count()
     rarest = (
@@ -93,7 +119,7 @@ def judge_urls(
     index = stored(rules.drop("literals").join(rarest, "pattern"), "url_rules")
 
     fits = F.expr("concat(host, path) rlike pattern")
-    strength = F.struct(F.coalesce(F.length("rule"), F.lit(0)).alias("length"), "rule", "verdict")
+    strength = F.struct("kind", F.coalesce(F.length("rule"), F.lit(0)).alias("length"), "rule", "verdict")
     best = words.join(index, "word").where(fits).groupBy("host", "path").agg(F.max(strength).alias("best"))
     return judged.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
