@@ -70,10 +70,9 @@ def benchmark_overlap(
 
     # Only the words around a match leave the scan, never a document's whole word list.
     first = F.greatest(F.col("at") - size + 1, F.lit(0))
-    matches = (
-        tokens.withColumn("key", F.xxhash64("word"))
-        .join(_small(prefixes.select("key").distinct()), "key")
-        .select("doc_id", "key", "at", first.alias("first"), F.slice("words", first + 1, 2 * size - 1).alias("near"))
+    near = F.slice("words", first + 1, 2 * size - 1).alias("near")
+    matches = tokens.select("doc_id", F.xxhash64("word").alias("key"), "at", first.alias("first"), near).join(
+        _small(prefixes.select("key").distinct()), "key"
     )
     start = F.col("at") - F.col("offset")
     hits = (

@@ -21,13 +21,13 @@ PHRASES = {
 # lower-case words, the words of its SPDX identifier and those of its usual web address.
 LICENCES = (
     ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)", "0bsd", "opensource org licenses? 0bsd"),
-    ("afl-3", "academic", "academic free license(?: version| v)? 3(?: 0)?", "afl 3 0", "opensource org licenses? afl 3 0"),
-    ("agpl-3", "affero", "gnu affero general public license(?: as published[a-z ]*)?(?: version| v)? 3", "agpl 3 0", "gnu org licenses agpl 3 0"),
+    ("afl-3", "academic", "academic free license(?: version| v)? v?3(?: 0)?", "afl 3 0", "opensource org licenses? afl 3 0"),
+    ("agpl-3", "affero", "gnu affero general public license(?: as published[a-z ]*)?(?: version| v)? v?3", "agpl 3 0", "gnu org licenses agpl 3 0"),
     ("agpl", "affero", "affero general public license", "agpl", "gnu org licenses agpl"),
-    ("apache-1", "apache", "apache(?: software)? license(?: version| v)? 1", "apache 1 [01]", "apache org licenses license 1"),
-    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
-    ("artistic-1", "artistic", "artistic license(?: version| v)? 1", "artistic 1 0", "opensource org licenses? artistic 1 0"),
-    ("artistic-2", "artistic", "artistic license(?: version| v)? 2", "artistic 2 0", "opensource org licenses? artistic 2 0"),
+    ("apache-1", "apache", "apache(?: software)? license(?: version| v)? v?1", "apache 1 [01]", "apache org licenses license 1"),
+    ("apache-2", "apache", "apache(?: software)? license(?: version| v)? v?2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
+    ("artistic-1", "artistic", "artistic license(?: version| v)? v?1", "artistic 1 0", "opensource org licenses? artistic 1 0"),
+    ("artistic-2", "artistic", "artistic license(?: version| v)? v?2", "artistic 2 0", "opensource org licenses? artistic 2 0"),
     ("beerware", "beer", "beer ware license", "beerware", "people freebsd org phk"),
     ("bsd-2-clause", "bsd", "(?:simplified|freebsd|2 clause|two clause) bsd(?: license)?", "bsd 2 clause", "opensource org licenses? bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(?:modified|revised|new|3 clause|three clause) bsd(?: license)?", "bsd 3 clause", "opensource org licenses? bsd 3 clause"),
@@ -51,25 +51,25 @@ LICENCES = (
     ("cpl-1", "common", "common public license", "cpl 1 0", "opensource org licenses? cpl"),
     ("ecl-2", "educational", "educational community license", "ecl 2 0", "opensource org licenses? ecl"),
     ("edl-1", "eclipse", "eclipse distribution license", "edl 1 0", "eclipse org org documents edl"),
-    ("epl-1", "eclipse", "eclipse public license(?: version| v)? 1", "epl 1 0", "eclipse org legal epl v10"),
-    ("epl-2", "eclipse", "eclipse public license(?: version| v)? 2", "epl 2 0", "eclipse org legal epl 2 0"),
+    ("epl-1", "eclipse", "eclipse public license(?: version| v)? v?1", "epl 1 0", "eclipse org legal epl v10"),
+    ("epl-2", "eclipse", "eclipse public license(?: version| v)? v?2", "epl 2 0", "eclipse org legal epl 2 0"),
     ("eupl", "european", "european union public licen[cs]e", "eupl 1 [012]", "joinup ec europa eu [a-z ]*eupl"),
     ("fdl-1", "documentation", "gnu free documentation license", "gfdl 1 [123]", "gnu org licenses fdl"),
-    ("gpl-1", "gnu", "gnu general public license(?: version| v)? 1", "gpl 1 0", "gnu org licenses (?:old licenses )?gpl 1"),
-    ("gpl-2", "gnu", "gnu general public license(?: gpl)?(?: version| v)? 2", "gpl 2 0", "gnu org licenses (?:old licenses )?gpl 2"),
-    ("gpl-3", "gnu", "gnu general public license(?: gpl)?(?: version| v)? 3", "gpl 3 0", "gnu org licenses gpl 3"),
+    ("gpl-1", "gnu", "gnu general public license(?: version| v)? v?1", "gpl 1 0", "gnu org licenses (?:old licenses )?gpl 1"),
+    ("gpl-2", "gnu", "gnu general public license(?: gpl)?(?: version| v)? v?2", "gpl 2 0", "gnu org licenses (?:old licenses )?gpl 2"),
+    ("gpl-3", "gnu", "gnu general public license(?: gpl)?(?: version| v)? v?3", "gpl 3 0", "gnu org licenses gpl 3"),
     ("gpl-2", "gplv2", "gplv2", "gpl 2 0", "gnu org licenses gpl 2"),
     ("gpl-3", "gplv3", "gplv3", "gpl 3 0", "gnu org licenses gpl 3"),
     ("gpl", "gnu", "gnu (?:general public license|gpl)", "gpl", "gnu org licenses gpl"),
     ("isc", "isc", "isc license", "isc", "opensource org licenses? isc"),
-    ("lgpl-2", "lesser", "gnu (?:lesser|library) general public license(?: version| v)? 2", "lgpl 2 [01]", "gnu org licenses (?:old licenses )?lgpl 2"),
-    ("lgpl-3", "lesser", "gnu lesser general public license(?: version| v)? 3", "lgpl 3 0", "gnu org licenses lgpl 3"),
+    ("lgpl-2", "lesser", "gnu (?:lesser|library) general public license(?: version| v)? v?2", "lgpl 2 [01]", "gnu org licenses (?:old licenses )?lgpl 2"),
+    ("lgpl-3", "lesser", "gnu lesser general public license(?: version| v)? v?3", "lgpl 3 0", "gnu org licenses lgpl 3"),
     ("lgpl", "lesser", "gnu lesser general public license", "lgpl", "gnu org licenses lgpl"),
     ("lppl-1", "latex", "latex project public license", "lppl 1 3c?", "latex project org lppl"),
     ("mit", "mit", "mit(?: x11)? license", "mit", "opensource org licenses? mit"),
     ("mit", "expat", "expat license", "mit", "opensource org licenses? mit"),
-    ("mpl-1", "mozilla", "mozilla public license(?: version| v)? 1", "mpl 1 [01]", "mozilla org mpl 1"),
-    ("mpl-2", "mozilla", "mozilla public license(?: version| v)? 2", "mpl 2 0", "mozilla org mpl 2 0"),
+    ("mpl-1", "mozilla", "mozilla public license(?: version| v)? v?1", "mpl 1 [01]", "mozilla org mpl 1"),
+    ("mpl-2", "mozilla", "mozilla public license(?: version| v)? v?2", "mpl 2 0", "mozilla org mpl 2 0"),
     ("ms-pl", "microsoft", "microsoft public license", "ms pl", "opensource org licenses? ms pl"),
     ("ms-rl", "microsoft", "microsoft reciprocal license", "ms rl", "opensource org licenses? ms rl"),
     ("mulan-2", "mulan", "mulan (?:psl|permissive software license)", "mulanpsl 2 0", "license coscl org cn mulanpsl2"),
@@ -77,8 +77,8 @@ LICENCES = (
     ("odbl-1", "database", "open (?:data commons open )?database license", "odbl 1 0", "opendatacommons org licenses odbl"),
     ("odc-by-1", "commons", "open data commons attribution license", "odc by 1 0", "opendatacommons org licenses by"),
     ("ofl-1", "font", "(?:sil )?open font license", "ofl 1 1", "scripts sil org ofl"),
-    ("osl-3", "open", "open software license(?: version| v)? 3", "osl 3 0", "opensource org licenses? osl 3 0"),
-    ("php-3", "php", "php license(?: version| v)? 3", "php 3 0", "php net license 3"),
+    ("osl-3", "open", "open software license(?: version| v)? v?3", "osl 3 0", "opensource org licenses? osl 3 0"),
+    ("php-3", "php", "php license(?: version| v)? v?3", "php 3 0", "php net license 3"),
     ("postgresql", "postgresql", "postgresql license", "postgresql", "opensource org licenses? postgresql"),
     ("psf-2", "python", "python software foundation license", "psf 2 0", "docs python org license"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in)?to the public domain", "pddl 1 0", "opendatacommons org licenses pddl"),
@@ -154,6 +154,40 @@ SIGNATURES = (
     ("cc-by-sa", "attribution", 0.97, f"{_UNDER}creative commons attribution share ?alike"),
 )
 
+_GIVEN = "(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?"
+_VERSION = "(?: version| v)? v?"
+
+# Short names, which need a version or a word about licensing beside them: label, keyword, wording.
+SHORT_NAMES = (
+    ("agpl-3", "agpl", f"(?:gnu )?agpl{_VERSION}3(?: 0)?"),
+    ("agpl-3", "agplv3", "(?:gnu )?agplv3"),
+    ("agpl", "agpl", f"(?:{_GIVEN}agpl|agpl licensed?)"),
+    ("apache-2", "apache", f"{_GIVEN}apache{_VERSION}2(?: 0)?"),
+    ("apache-2", "apache", "apache v?2(?: 0)? licensed?"),
+    ("apache-2", "apache", "license apache v?2(?: 0)?"),
+    ("bsd-2-clause", "bsd", "bsd 2 clause"),
+    ("bsd-3-clause", "bsd", "bsd 3 clause"),
+    ("bsd", "bsd", f"(?:{_GIVEN}bsd|bsd licensed)"),
+    ("cddl-1", "cddl", f"cddl{_VERSION}1(?: [01])?"),
+    ("epl-1", "epl", f"(?:eclipse )?epl{_VERSION}1(?: 0)?"),
+    ("epl-2", "epl", f"(?:eclipse )?epl{_VERSION}2(?: 0)?"),
+    ("eupl", "eupl", f"eupl{_VERSION}1(?: [012])?"),
+    ("fdl-1", "gfdl", "(?:gnu )?gfdl"),
+    ("gpl-2", "gpl", f"(?:gnu )?gpl{_VERSION}2(?: 0)?"),
+    ("gpl-3", "gpl", f"(?:gnu )?gpl{_VERSION}3(?: 0)?"),
+    ("gpl", "gpl", f"(?:{_GIVEN}gpl|gpl licensed?)"),
+    ("lgpl-2", "lgpl", f"(?:gnu )?lgpl{_VERSION}2(?: [01])?"),
+    ("lgpl-2", "lgplv2", "(?:gnu )?lgplv2(?: 1)?"),
+    ("lgpl-3", "lgpl", f"(?:gnu )?lgpl{_VERSION}3(?: 0)?"),
+    ("lgpl-3", "lgplv3", "(?:gnu )?lgplv3"),
+    ("lgpl", "lgpl", f"(?:{_GIVEN}lgpl|lgpl licensed?)"),
+    ("mit", "mit", f"(?:{_GIVEN}mit|mit licensed)"),
+    ("mpl-1", "mpl", f"mpl{_VERSION}1(?: [01])?"),
+    ("mpl-2", "mpl", f"mpl{_VERSION}2(?: 0)?"),
+    ("ofl-1", "ofl", f"(?:sil )?ofl{_VERSION}1(?: [01])?"),
+    ("psf-2", "psf", "psf license"),
+)
+
 # Lower-cases A to Z and turns everything between letters, digits and non-ASCII characters to blanks.
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -168,17 +202,22 @@ class Rule:
     pattern: re.Pattern[bytes]
 
 
-def signature_rules(licences: tuple = LICENCES, signatures: tuple = SIGNATURES) -> list[Rule]:
-    """One rule for each signature, and for each licence and way to state it."""
-    rules = [
-        Rule(label, f" {keyword} ".encode(), score, re.compile(f" {text}(?= )".encode()))
-        for label, keyword, score, text in signatures
-    ]
+def _rule(label: str, keyword: str, score: float, text: str) -> Rule:
+    either = text.replace("license", "licen[cs]e")  # British spelling too
+    return Rule(label, f" {keyword} ".encode(), score, re.compile(f" {either}(?= )".encode()))
+
+
+def signature_rules(
+    licences: tuple = LICENCES, signatures: tuple = SIGNATURES, short_names: tuple = SHORT_NAMES
+) -> list[Rule]:
+    """One rule for each signature and short name, and for each licence and way to state it."""
+    rules = [_rule(*signature) for signature in signatures]
+    rules += [_rule(label, keyword, 0.85, text) for label, keyword, text in short_names]
     for score, wording in _FORMS:
         for label, keyword, name, spdx, url in licences:
             text = wording(name, spdx, url)
             word = text.split()[0] if text.startswith("spdx") or text == url else keyword
-            rules.append(Rule(label, f" {word} ".encode(), score, re.compile(f" {text}(?= )".encode())))
+            rules.append(_rule(label, word, score, text))
     return rules
 
 

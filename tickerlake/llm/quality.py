@@ -131,6 +131,12 @@ def js_distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((divergence(np.broadcast_to(p, middle.shape)) + divergence(references)) / 2, 0))
 
 
+def chance_distance(reference: np.ndarray, n: int) -> float:
+    """About how far ``n`` random draws from ``reference`` are from it: each share adds its sampling
+    error, or half of itself if it is too small to be drawn."""
+    return float(np.sqrt(np.minimum(1 / (8 * np.log(2) * n), reference / 2).sum()))
+
+
 def measure(text: str | None, lang: str | None, refs: References, min_chars: int, min_words: int) -> tuple:
     """Counts and distances of one text; a distance is 0 where there is too little text to tell."""
     raw = (text or "").encode("utf-8", "replace")
@@ -141,7 +147,7 @@ def measure(text: str | None, lang: str | None, refs: References, min_chars: int
     n_repeat = int(covered(repeats, _REPEAT, len(words)).sum()) if len(repeats) else 0
     lines = Counter(line for line in raw.split(b"\n") if line.split())
     chars = char_counts(raw)
-    char_distance = word_distance = 0.0
+    char_distance = word_distance = word_noise = 0.0
     rows = refs.rows(lang)
     if rows is not None and chars.sum() >= min_chars:
         char_distance = float(js_distance(chars, refs.chars[rows]).min())
@@ -150,7 +156,10 @@ def measure(text: str | None, lang: str | None, refs: References, min_chars: int
         histogram = np.zeros(len(refs.vocabulary) + 1)
         for word, n in Counter(found).items():
             histogram[refs.vocabulary.get(word, -1)] += n
-        word_distance = float(js_distance(histogram, refs.words[rows]).min())
+        distances = js_distance(histogram, refs.words[rows])
+        nearest = int(distances.argmin())
+        word_distance = float(distances[nearest])
+        word_noise = chance_distance(refs.words[rows][nearest], len(found))
     joined = b"".join(words)
     return (
         len(words),
@@ -160,16 +169,17 @@ def measure(text: str | None, lang: str | None, refs: References, min_chars: int
         n_repeat,
         char_distance,
         word_distance,
+        word_noise,
     )
 
 
 def judge_quality(
     docs: DataFrame,
     refs: References,
-    max_char_distance: float = 0.2,
-    max_word_distance: float = 0.33,
-    min_chars: int = 600,
-    min_words: int = 200,
+    max_char_distance: float = 0.16,
+    max_word_distance: float = 0.3,
+    min_chars: int = 300,
+    min_words: int = 30,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -179,20 +189,23 @@ def judge_quality(
     A text fails at once with under 20 words, or if over 30 % of its words lie in 8-word windows
     that it repeats. Otherwise its character classes and common words are compared with the nearest
     reference among the large languages and its own; a distance over its limit rejects the text.
-    Histograms of short texts are noise, so a text under ``min_chars`` or ``min_words`` skips that
-    comparison. A text whose language has no reference skips both, as clean text of one language is
-    far from that of others. A text without a language is compared with all references.
+    Histograms of short texts are noisy, so the limits widen as texts get shorter, and a text under
+    ``min_chars`` or ``min_words`` skips that comparison. A text whose language has no reference
+    skips both, as clean text of one language is far from that of others. A text without a language
+    is compared with all references.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to
-    an earlier one), ``n_repeat_words``, ``base_failed``, ``kept``, ``char_distance`` and
-    ``word_distance`` for each row. Null and empty texts have no words and fail. Repeated rows stay
-    repeated. Other columns are ignored.
+    an earlier one), ``n_repeat_words``, ``base_failed``, ``kept``, ``char_distance``,
+    ``word_distance`` and ``word_noise`` (the word distance that chance alone gives) for each row.
+    Null and empty texts have no words and fail. Repeated rows stay repeated. Other columns are
+    ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (refs.languages, refs.n_large, refs.chars, refs.vocabulary, refs.words)
     )
-    kinds = [*["long"] * 5, *["double"] * 2]
+    kinds = [*["long"] * 5, *["double"] * 3]
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance"]
+    names.append("word_noise")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = References(*shared.value)
@@ -212,5 +225,8 @@ def judge_quality(
     )
     found = source.mapInArrow(run, ", ".join(["doc_id long", *[f"{n} {k}" for n, k in zip(names, kinds, strict=True)]]))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    near = (F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance)
+    # Clean text is a little farther from its language than chance alone would put it.
+    char_limit = F.greatest(F.lit(max_char_distance), 0.125 + 2 / F.sqrt(F.greatest("word_chars", F.lit(1))))
+    word_limit = F.greatest(F.lit(max_word_distance), 0.06 + 1.1 * F.col("word_noise"))
+    near = (F.col("char_distance") <= char_limit) & (F.col("word_distance") <= word_limit)
     return found.select("doc_id", *names[:5], failed.alias("base_failed"), (~failed & near).alias("kept"), *names[5:])
