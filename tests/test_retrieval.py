@@ -201,3 +201,23 @@ def test_answers_cite_only_documents_of_the_companies_asked_about(spark):
         assert len(r.passages) <= 5
         assert {owner[int(p.split(":")[0])] for p in r.passages} <= (set(r.companies) or covered)
     assert not any(r.passages for r in answers if not r.in_scope)
+
+
+def test_slices_and_copies_keep_the_order_of_equal_scores(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_SLICE", (3, 7))
+    texts = ["net revenue rose", "revenue fell", "risk of debt", "debt and revenue and risk"]
+    chunks = spark.createDataFrame([(i * 37 % 101, i % 2, texts[i % 4]) for i in range(101)], "doc_id long, chunk_index int, text string")
+    questions = [(i, q) for i, q in enumerate(["revenue", "debt risk", "net", "nothing here", None, "rose fell", "risk", "and"])]
+    vectors = retrieval.chunk_embed(chunks)
+    asked = retrieval.question_vectors(spark.createDataFrame(questions, "question_id long, text string"))
+    got = {}
+    for r in retrieval.best_k(retrieval.block_candidates(asked, vectors, 5), 5, "question_id").orderBy("question_id", "rank").collect():
+        got.setdefault(r.question_id, []).append((r.doc_id, r.chunk_index))
+    want = _brute_force(questions, [(r.doc_id, r.chunk_index, np.array(r.embedding)) for r in vectors.collect()], 5)
+    assert got == {q: v for q, v in want.items() if v}
+
+
+def test_a_question_travels_without_the_zeros_of_its_vector(spark):
+    asked = spark.createDataFrame([(1, "revenue and debt"), (2, None)], "question_id long, text string")
+    sent = {r.question_id: r for r in retrieval.sparse_vectors(retrieval.question_vectors(asked)).collect()}
+    assert len(sent[1].at) == len(sent[1].weights) == 3 and sent[2].at == []
