@@ -221,3 +221,24 @@ def test_a_question_travels_without_the_zeros_of_its_vector(spark):
     asked = spark.createDataFrame([(1, "revenue and debt"), (2, None)], "question_id long, text string")
     sent = {r.question_id: r for r in retrieval.sparse_vectors(retrieval.question_vectors(asked)).collect()}
     assert len(sent[1].at) == len(sent[1].weights) == 3 and sent[2].at == []
+
+
+def _broadcasts_vectors(df) -> bool:
+    """Whether the plan broadcasts a table of questions that were turned into vectors before."""
+    lines = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for n, line in enumerate(lines):
+        if "BroadcastHashJoin" in line:
+            below = [x for x in range(n + 1, len(lines)) if depth(lines[x]) > depth(line)]
+            sides = [x for x in below if depth(lines[x]) == depth(line) + 3][:2]
+            build = range(sides[0], sides[1]) if "BuildLeft" in line else [x for x in below if x >= sides[1]]
+            counted = any("Aggregate" in lines[x] for x in build)  # the sizes of blocks, a row per group
+            if not counted and any("ArrowEvalPython" in lines[x] for x in build):
+                return True
+    return False
+
+
+def test_vectors_of_questions_are_not_broadcast(spark, tmp_path):
+    assert not _broadcasts_vectors(research_jobs.section_citations(spark, SMALL))
+    research_jobs.knowledge_index_build(spark, SMALL, out_path=str(tmp_path / "index"))
+    assert not _broadcasts_vectors(research_jobs.retrieve_topk_probed(spark, SMALL, str(tmp_path / "index")))

@@ -52,7 +52,9 @@ def section_citations(questions: DataFrame, scope: DataFrame, filings: DataFrame
     lines = sections(own).select("ticker", "doc_id", F.trim("heading").alias("section"), F.explode("lines").alias("x"))
     lines = lines.select("ticker", "doc_id", "section", F.col("x.line").cast("int").alias("chunk_index"), "x.words")
     lines = lines.where(F.col("words").rlike(r"\S")).withColumn("embedding", retrieval.hashed_embedding("words"))
-    searches = named.join(retrieval.question_vectors(questions), "question_id")
+    # Texts are joined, not vectors: a table that is small as texts would be broadcast as vectors of many times its size.
+    searches = named.join(questions.select("question_id", "text"), "question_id")
+    searches = searches.select("question_id", "ticker", retrieval.hashed_embedding("text").alias("vec"))
     found = retrieval.block_candidates(searches, lines, k, group="ticker", decimals=9).withColumnRenamed("group", "ticker")
     hits = retrieval.best_k(found, k, "question_id", "ticker")
     hits = hits.join(lines.select("ticker", "chunk_index", "section"), ["ticker", "chunk_index"])
