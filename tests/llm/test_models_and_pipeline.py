@@ -162,3 +162,20 @@ def test_pipeline_stages(spark, folder):
         assert docs.columns == columns
         assert docs.join(before, "doc_id", "left_anti").isEmpty()
         assert docs.count() > 0.8 * before.count()
+
+
+def test_every_text_teaches_what_personal_data_looks_like(spark, monkeypatch):
+    # Texts made up for the test: each has a number of its own, and every text stands there twice.
+    n = 30_000
+    texts = spark.range(2 * n).selectExpr(f"concat('call +1 555 ', 1000000 + id % {n}, ' today') AS text")
+    taught = []
+
+    def keep(rows, name):
+        taught.append(rows.count())
+        return rows.limit(0)  # what follows isn't the subject here
+
+    monkeypatch.setattr(personal_data, "stored", keep)
+    personal_data.fit_span_model(texts)
+    made_up = taught[0] - n
+    personal_data.fit_span_model(texts.limit(0))
+    assert made_up == taught[1] > 0

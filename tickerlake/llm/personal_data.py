@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.common import hashed_sample, stored
+from tickerlake.llm.common import stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -190,12 +190,12 @@ def _examples(n: int = 60) -> list[tuple[str, float]]:
 
 
 def fit_span_model(
-    docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98, text_col: str = "text"
+    docs: DataFrame, precision: float = 0.98, text_col: str = "text"
 ) -> SpanModel:
     """Train the trees that judge proposed spans, and set the probability from which they count.
 
-    At most about ``max_docs`` different texts, picked by their hash, supply candidates; copies of a
-    text count once, so a large group of them can't outgrow that bound. A candidate is an
+    Every different text supplies its candidates; copies of a text count once. Only spans are shuffled, and
+    texts without a candidate not at all. A candidate is an
     example of personal data if an exact span covers most of it; the features don't contain the
     exact rules' checks, so the trees learn what such data looks like and where it stands. Made-up phone
     numbers without a country code, and dates, amounts and other numbers that look like them, are added, as exact
@@ -204,9 +204,8 @@ def fit_span_model(
     """
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     text = F.col("text")
-    picked = hashed_sample(texts, max_docs, "text").distinct()
-    spans = picked.select("text", exact_spans(text).alias("exact"), _candidates(text).alias("all"))
-    spans = spans.select(F.xxhash64("text").alias("text_hash"), "exact", F.explode("all").alias("span"))
+    likely = texts.select(F.xxhash64("text").alias("text_hash"), exact_spans(text).alias("exact"), _candidates(text).alias("all"))
+    spans = likely.where(F.size("all") > 0).dropDuplicates(["text_hash"]).select("text_hash", "exact", F.explode("all").alias("span"))
     shared = lambda e: F.least(e["end"], F.col("span.end")) - F.greatest(e["start"], F.col("span.start"))
     label = F.exists("exact", lambda e: shared(e) >= 0.8 * F.col("span.length")).cast("double")
     held_out = F.pmod(F.xxhash64("text_hash"), F.lit(4)) == 0
