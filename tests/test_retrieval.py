@@ -223,6 +223,16 @@ def test_a_question_travels_without_the_zeros_of_its_vector(spark):
     assert len(sent[1].at) == len(sent[1].weights) == 3 and sent[2].at == []
 
 
+def test_a_chunk_travels_in_a_fraction_of_its_vector(spark):
+    text = " ".join(f"word{n * n % 97}" for n in range(200))
+    vectors = spark.createDataFrame([(1, 0, text), (2, 0, "")], "doc_id long, chunk_index int, text string")
+    vectors = retrieval.chunk_embed(vectors).union(spark.range(3, 4).selectExpr(
+        "id", "0", "transform(sequence(1, 300), x -> sin(x))"))  # 300 different values
+    kept = {r.doc_id: r.embedding for r in vectors.collect()}
+    sent = {r.doc_id: bytes(r.packed) for r in retrieval.packed_vectors(vectors).collect()}
+    assert all(retrieval._unpack(sent[n]).tolist() == kept[n] for n in kept) and len(sent[1]) < len(kept[1])  # a byte a number
+
+
 def _broadcasts_vectors(df) -> bool:
     """Whether the plan broadcasts a table of questions that were turned into vectors before."""
     lines = df._jdf.queryExecution().sparkPlan().toString().splitlines()
