@@ -3,12 +3,15 @@ map side, and Python runs only where a job needs it, always in Arrow batches."""
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
 
 from tests.conftest import SMALL
+from tickerlake.operators import ledger
 from tickerlake.plans import facts_jobs, filing_jobs, ledger_jobs, market_jobs, research_jobs
+from tickerlake.streaming import change_log
 
 
 def _plan(df) -> str:
@@ -34,6 +37,28 @@ def test_latest_per_key_combines_before_the_shuffle(spark):
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(Row_Id")
 
 
+def _shuffled(df) -> set[str]:
+    """Names of all columns that the plan shuffles."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    return {c.split("#")[0].strip() for columns in inputs for c in columns.split(",")}
+
+
+def test_comments_of_ledger_lines_are_not_shuffled(spark):
+    raw, changes = (spark.read.parquet(f"{SMALL}/{t}.parquet") for t in ("pnl_raw", "pnl_changes"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        assert "Row_Id" in _shuffled(ledger.outdated_lines(raw, changes))
+        assert "Comment" not in _shuffled(ledger.outdated_lines(raw, changes))
+        log = change_log.effective_changes(changes, changes.limit(0), raw)
+        assert "Updated_At" in _shuffled(log) and "Comment" not in _shuffled(log)
+        assert "Comment" not in _plan(ledger.pnl_clean_gold(raw))
+    finally:
+        spark.conf.set(threshold, before)
+
+
 JOBS = [
     market_jobs.ticker_summary, market_jobs.table_profile, partial(market_jobs.close_pivot, proceed=True), market_jobs.latest_snapshot,
     market_jobs.peak_close, market_jobs.top_volume_month, market_jobs.top_avg_close, market_jobs.price_trend,

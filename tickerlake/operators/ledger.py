@@ -283,6 +283,13 @@ WHERE rn = 1
 """
 
 
+def ledger_amounts(ledger: DataFrame) -> DataFrame:
+    """``ledger_lines`` without Comment and Entity. These only decide between lines that agree in all else, so they
+    needn't be shuffled where amounts are all that counts."""
+    order = [c for c in LINE_ORDER if c not in ("Comment", "Entity")]
+    return latest_per_key(ledger.select("Row_Id", *order), ["Row_Id"], order)
+
+
 def gold_totals(lines: DataFrame, aliases: dict[str, list[str]] | None = None, times: str | None = None) -> DataFrame:
     """Exact totals and line counts per (segment, Period, currency) of ledger lines with a readable amount.
 
@@ -301,7 +308,7 @@ def gold_totals(lines: DataFrame, aliases: dict[str, list[str]] | None = None, t
 
 def pnl_clean_gold(ledger: DataFrame, aliases: dict[str, list[str]] | None = None) -> DataFrame:
     """Totals over the ledger with one line per Row_Id."""
-    return gold_totals(ledger_lines(ledger), aliases)
+    return gold_totals(ledger_amounts(ledger), aliases)
 
 
 # ---------------------------------------------------------------- upserts and changes
@@ -331,6 +338,17 @@ def changes_as_lines(changes: DataFrame) -> DataFrame:
     ).select(*LEDGER_COLUMNS)
 
 
+def outdated_lines(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest change of each line that ``ledger`` doesn't hold exactly once in that state.
+
+    Lines are compared by a digest of all their columns, so the ledger's texts aren't shuffled."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*LEDGER_COLUMNS), {"ignoreNullFields": "false"})))
+    wanted = changes_as_lines(dedup_latest(changes)).withColumn("_wanted", digest)
+    held = ledger.select("Row_Id", digest.alias("_held")).join(wanted.select("Row_Id"), "Row_Id").groupBy("Row_Id")
+    held = held.agg(F.count("*").alias("_n"), F.max("_held").alias("_held"))
+    return wanted.join(held, "Row_Id", "left").where("_n is null or _n > 1 or _held != _wanted").select(*LEDGER_COLUMNS)
+
+
 def ledger_upsert(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge the change feed: per Row_Id its newest change replaces all target rows or is inserted."""
     newest = changes_as_lines(dedup_latest(changes))

@@ -37,7 +37,7 @@ def effective_changes(changes: DataFrame, log: DataFrame, base: DataFrame) -> Da
         "changed_at", "batch_id", F.col("Business_Segment").alias("segment"), F.col("Period").alias("period"), "Revenue"
     )
     logged = log.join(ids, "Row_Id", "left_semi").select("Row_Id", state.alias("held"))
-    lines = ledger.ledger_lines(base.join(ids, "Row_Id", "left_semi"))
+    lines = ledger.ledger_amounts(base.join(ids, "Row_Id", "left_semi"))
     # Base lines have no time, which is lower than any.
     lines = lines.withColumns({c: F.lit(None).cast(new.schema[c].dataType) for c in ("changed_at", "batch_id")})
     held = logged.unionByName(lines.select("Row_Id", state.alias("held"))).groupBy("Row_Id").agg(F.max("held").alias("held"))
@@ -54,10 +54,11 @@ def effective_changes(changes: DataFrame, log: DataFrame, base: DataFrame) -> Da
     ).select(*LOG_COLUMNS, "old_segment", "old_period")
 
 
-def read_change_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log at ``path`` with ``run``, the micro-batch of each row. Rows written twice, because a
-    micro-batch failed and ran again, count once."""
-    return spark.read.parquet(path).dropDuplicates(["Row_Id", "batch_id"])
+def read_change_log(spark: SparkSession, path: str, run: int | None = None) -> DataFrame:
+    """The log at ``path`` with ``run``, the micro-batch of each row, or only the rows of one. Rows written
+    twice, because a micro-batch failed and ran again, count once."""
+    log = spark.read.parquet(path)
+    return (log if run is None else log.where(F.col("run") == run)).dropDuplicates(["Row_Id", "batch_id"])
 
 
 def stream_change_log(
@@ -77,10 +78,11 @@ def stream_change_log(
     empty.write.mode("append").parquet(path)  # so that the first micro-batch finds a log
 
     def land(batch: DataFrame, run: int) -> None:
-        rows = effective_changes(batch, read_change_log(spark, path).where(F.col("run") < run), base)
+        # Rows written twice do no harm here, as each line's newest state counts.
+        rows = effective_changes(batch, spark.read.parquet(path).where(F.col("run") < run), base)
         rows.withColumn("run", F.lit(run).cast("long")).write.mode("append").parquet(path)
         if follow:
-            follow(read_change_log(spark, path).where(F.col("run") == run), run)
+            follow(read_change_log(spark, path, run), run)
 
     return (
         stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
@@ -119,7 +121,7 @@ def stream_clean_gold(stream: DataFrame, base: DataFrame, table: str, folder: st
     if not spark.catalog.tableExists(table):
         first = ledger.pnl_clean_gold(base).withColumn("run", F.lit(-1).cast("long"))
         first.write.mode("append").parquet(steps)
-        write_version(first.drop("run"), table)
+        write_version(spark.read.parquet(steps).where("run = -1").distinct().drop("run"), table)
     return stream_change_log(stream, base, f"{folder}/log", f"{folder}/checkpoint", follow)
 
 
