@@ -67,13 +67,7 @@ def upsert_ledger_table(spark: SparkSession, table: str, changes: DataFrame) ->
     When every changed line is in the table once, as its newest change, nothing is written. Otherwise
     only buckets with an outdated line are rewritten.
     """
-    current = spark.table(table).select(*ledger.LEDGER_COLUMNS)
-    newest = ledger.changes_as_lines(ledger.dedup_latest(changes))
-    line = F.struct(*ledger.LEDGER_COLUMNS)
-    wanted = newest.select("Row_Id", line.alias("wanted"))
-    held = current.join(wanted.select("Row_Id"), "Row_Id", "left_semi").groupBy("Row_Id")
-    held = held.agg(F.count("*").alias("n"), F.max(line).alias("held"))
-    pending = wanted.join(held, "Row_Id", "left").where("n is null or n > 1 or not (held <=> wanted)").select("wanted.*")
+    pending = ledger.outdated_lines(spark.table(table), changes)
     path = run_folder(spark, f"staging/{table}")
     pending.write.parquet(path)
     pending = spark.read.parquet(path)

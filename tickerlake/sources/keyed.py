@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickerlake.workspace import ensure_database, run_folder
 
@@ -23,9 +24,9 @@ def _bucket(key: str, n: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def _stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
     path = run_folder(df.sparkSession, f"staging/{name}")
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -58,16 +59,20 @@ def replace_keys(rows: DataFrame, name: str, key: str, keys: DataFrame | None =
     if not touched:
         return 0
     held = held.where(F.col("bucket").isin(touched))
-    same = F.col(key).eqNullSafe(F.col("_id"))
-    changed = rows.exceptAll(held.join(ids, same, "left_semi")).count()
-    merged = _stored(held.join(ids, same, "left_anti").unionByName(rows), name)
+    # Rows and keys meet in their bucket, so the table is shuffled once and is stored in its buckets again.
+    asked = ids.select(F.col("_id").alias(key), F.col("_in").alias("bucket"), F.lit(1).alias("_asked"))
+    both = held.withColumn("_asked", F.lit(0)).unionByName(asked, allowMissingColumns=True).repartition("bucket")
+    replaced = F.max("_asked").over(Window.partitionBy("bucket", key)).alias("_replaced")
+    held = _stored(both.select("*", replaced).where("_asked = 0").drop("_asked"), name, "_replaced", "bucket")
+    changed = rows.exceptAll(held.where("_replaced = 1").select(*columns)).count()
+    merged = held.where("_replaced = 0").select(*columns).unionByName(rows.hint("rebalance", "bucket"))
     filled = {r.bucket for r in merged.select("bucket").distinct().collect()}
 
     mode = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(mode)
     spark.conf.set(mode, "dynamic")
     try:
-        merged.hint("rebalance", "bucket").write.mode("overwrite").insertInto(_quote(name))
+        merged.write.mode("overwrite").insertInto(_quote(name))
     finally:
         spark.conf.set(mode, before)
     for bucket in sorted(set(touched) - filled):  # an overwrite leaves partitions without new rows alone
