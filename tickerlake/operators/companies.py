@@ -71,12 +71,12 @@ def company_passages(questions: DataFrame, scope: DataFrame, corpus: DataFrame,
     newest = own.groupBy("ticker", "doc_type").agg(F.max("period").alias("_newest"))
     own = own.join(newest, ["ticker", "doc_type"]).withColumn("newest", F.col("period") == F.col("_newest"))
     periods = F.when(F.col("newest"), F.array(F.lit("all"), F.lit("newest"))).otherwise(F.array(F.lit("all")))
+    chunks = retrieval.doc_chunk(own, keep=("newest",)).withColumn("embedding", retrieval.hashed_embedding("text"))
     shelved = (
-        retrieval.doc_chunk(own, keep=("newest",))
-        .withColumn("embedding", retrieval.hashed_embedding("text"))
-        .select("doc_id", "chunk_index", "embedding", "ticker", "doc_type", F.explode(periods).alias("_period"))
+        retrieval.packed_vectors(chunks)
+        .select("doc_id", "chunk_index", "packed", "ticker", "doc_type", F.explode(periods).alias("_period"))
         .withColumn("_kind", F.explode(F.array(F.lit("all"), F.col("doc_type"))))
-        .select("doc_id", "chunk_index", "embedding", _shelf("ticker", "_kind", "_period").alias("shelf"))
+        .select("doc_id", "chunk_index", "packed", _shelf("ticker", "_kind", "_period").alias("shelf"))
     )
     candidates = retrieval.block_candidates(searches, shelved, k, group="shelf")
     candidates = candidates.withColumn("ticker", F.split("group", r"\|", 3)[2])
