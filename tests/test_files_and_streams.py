@@ -207,6 +207,29 @@ def test_change_feed_ignores_late_older_changes(spark, tmp_path):
     assert got == [("1", "30", "2024-03-01 00:00:00"), ("2", "5", "2024-02-01 00:00:00")]
 
 
+def test_long_change_feed_drops_old_notes(spark, tmp_path):
+    """Spark lists its notes on read files for every micro-batch, so they must not pile up."""
+    n, landing = 30, str(tmp_path / "changes")
+    row = "'1' Row_Id, 'E' Entity, 'S' Business_Segment, 'R' Region, 'P' Period, string(id) Revenue, timestamp_ntz'2025-01-01' changed_at, id batch_id"
+    feed = spark.range(n).selectExpr(*row.split(", "))
+    feed.repartitionByRange(n, "batch_id").write.parquet(landing)
+    catalog.table_overwrite(feed.selectExpr(*LEDGER_COLUMNS[:6], "'' Updated_At", "'' Comment").limit(1), "feeds.short_notes_base")
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", 2)
+    try:
+        with changes.brief_notes(spark):
+            stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+            query = changes.stream_change_feed(
+                stream, "feeds.short_notes_base", "feeds.short_notes", str(tmp_path / "log"), str(tmp_path / "checkpoint")
+            )
+            query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    notes = [f for f in os.listdir(tmp_path / "checkpoint" / "sources" / "0") if not f.startswith(".")]
+    assert len(notes) < n - 5
+    assert [r.Revenue for r in spark.table("feeds.short_notes").collect()] == [str(n - 1)]
+    assert spark.conf.get("spark.sql.streaming.fileSource.log.cleanupDelay", None) != "1s"
+
+
 def test_messages_decode_and_set_aside(spark):
     schema = T.StructType([T.StructField("Revenue", T.StringType()), T.StructField("batch_id", T.LongType())])
     rows = [(b"1", '{"Revenue": "1,000 €", "batch_id": 3}'.encode(), dt.datetime(2024, 1, 1)),
