@@ -33,6 +33,13 @@ def test_log_and_gold_follow_the_feed(spark, folder, tmp_path):
     assert_same(log.select(*change_log.LOG_COLUMNS), duck(folder).execute(change_log.LEDGER_CHANGE_LOG_SQL).fetchdf())
 
 
+def test_lines_without_a_change_are_dropped_before_the_join(spark):
+    base = spark.range(50_000).selectExpr("string(id) Row_Id", "id n")
+    ids = spark.range(0, 50_000, 500).selectExpr("string(id) Row_Id")
+    near = {r.n for r in change_log._perhaps_named(base, ids).collect()}
+    assert set(range(0, 50_000, 500)) <= near and len(near) < 150
+
+
 def test_replaying_the_log_gives_the_ledger(spark):
     """Made-up lines: repeated base rows, ties in time, late and redelivered changes, and a repeated micro-batch."""
     line = lambda n, revenue: (n, "E", "CP", "EU", "2024-Q1", revenue, "2024-01-01 00:00:00", None)

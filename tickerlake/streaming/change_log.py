@@ -22,6 +22,19 @@ LOG_COLUMNS = [
     "batch_id", "Row_Id", "change_type", "changed_at", "Entity", "Business_Segment", "Region", "Period", "Revenue", "old_revenue",
 ]
 _GROUP = ["segment", "Period", "currency"]
+_WORDS = 1 << 19  # of 64 bits each: selective up to several million lines, and some 10 MB in every executor
+
+
+def _perhaps_named(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose Row_Id isn't in ``ids``, found without a shuffle.
+
+    Every task gets a bitmap of the hashes of ``ids``. Rows whose hash meets another's stay, so an exact join follows."""
+    hashed = F.xxhash64("Row_Id")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_WORDS)), hashed.bitwiseAND(F.lit(63)).cast("int")
+    named = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = ids.select(word.alias("_word"), named.alias("_bits")).groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    # A semi join, as Spark would move the exact join in front of another kind.
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
 def effective_changes(changes: DataFrame, log: DataFrame, base: DataFrame) -> DataFrame:
@@ -37,7 +50,7 @@ def effective_changes(changes: DataFrame, log: DataFrame, base: DataFrame) -> Da
         "changed_at", "batch_id", F.col("Business_Segment").alias("segment"), F.col("Period").alias("period"), "Revenue"
     )
     logged = log.join(ids, "Row_Id", "left_semi").select("Row_Id", state.alias("held"))
-    lines = ledger.ledger_amounts(base.join(ids, "Row_Id", "left_semi"))
+    lines = ledger.ledger_amounts(_perhaps_named(base, ids).join(ids, "Row_Id", "left_semi"))
     # Base lines have no time, which is lower than any.
     lines = lines.withColumns({c: F.lit(None).cast(new.schema[c].dataType) for c in ("changed_at", "batch_id")})
     held = logged.unionByName(lines.select("Row_Id", state.alias("held"))).groupBy("Row_Id").agg(F.max("held").alias("held"))
