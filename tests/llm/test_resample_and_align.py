@@ -131,6 +131,31 @@ def test_rare_pairs_are_counted_too(docs, monkeypatch):
     assert sorted(token_alignment.rate_links(aligned).drop("pairs", "times").collect()) == copied
 
 
+def _aligner() -> token_alignment._Aligner:
+    with open(token_alignment.tokenizer_files()[0], "rb") as f, open(token_alignment.tokenizer_files()[1], "rb") as g:
+        files = f.read(), g.read()
+    pieces = token_alignment._piece_tokens(sentencepiece.SentencePieceProcessor(model_proto=files[1]))
+    return token_alignment._Aligner(*files, (token_alignment._byte_level_tokens(Tokenizer.from_buffer(files[0])), pieces))
+
+
+def test_words_remembered_are_bounded_by_their_size():
+    """Texts without blanks are single words, so a few of them can fill a task's memory."""
+    aligner, rng = _aligner(), random.Random(4)
+    for _ in range(20):
+        list(aligner.describe(["".join(rng.choices("abcdeßé€", k=200_000))]))  # made-up text
+    assert sum(map(len, aligner.texts)) < 12_000_000
+
+
+def test_forgotten_words_are_aligned_alike(texts, monkeypatch):
+    parts = [[t] for _ in range(3) for t in texts.values()]
+    plenty = _aligner()
+    whole = [[c.to_pylist() for c in plenty.describe(part)] for part in parts]
+    monkeypatch.setattr(token_alignment, "_TOKENS_KEPT", 300)
+    short = _aligner()
+    assert [[c.to_pylist() for c in short.describe(part)] for part in parts] == whole
+    assert len(short.texts) < len(plenty.texts)
+
+
 def test_empty_inputs(spark, docs):
     empty = docs.limit(0)
     assert resample.resample_to_target(empty, empty).collect() == []

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, compress, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from tickerlake.llm.common import stored
 
 # Characters of text tokenized at a time; a longer text is taken alone.
 _SLICE = 250_000
-# Words that a task remembers before it starts afresh.
-_WORDS_KEPT = 200_000
+# Tokens of the words that a task remembers, both sides together, before it drops those used least.
+_TOKENS_KEPT = 2_000_000
 # A word with the blanks before it. Other white space stays with its neighbours, as do blanks after it or at the end.
 _WORD = re.compile(r" ++(?:[^ ]++(?:(?<=\s) ++| ++$)?)*+")
 # At most this many token pairs can hold more than 1 / HOT_PAIRS of all links each.
@@ -79,23 +80,43 @@ class _Aligner:
         self.byte_level.encode_special_tokens = True
         self.tables, self.sizes = tables, [np.array([len(t) for t in table], np.int64) for table in tables]
         self.names = _number_texts(max(map(len, tables)))
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.name_sizes = np.char.str_len(self.names)
+        self.places: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
         self.texts: list[bytes] = []  # groups of each word, as text
+        self.uses = np.zeros(0, np.int64)
         self.counts = np.zeros((0, 4), np.int64)  # restored exactly, tokens of A, of B, groups
         self.pairs = np.zeros(0, np.int64)  # linked pairs of all words, one for each group
 
+    def forget(self) -> None:
+        """Keep the words used most, up to half the tokens that may be remembered."""
+        order = np.argsort(-self.uses, kind="stable")
+        kept = np.zeros(len(order), bool)
+        kept[order[np.cumsum(self.counts[order, 1:3].sum(axis=1) + 1) <= _TOKENS_KEPT // 2]] = True
+        self.pairs = self.pairs[np.repeat(kept, self.counts[:, 3])]
+        self.counts, self.uses = self.counts[kept], self.uses[kept] // 2  # older uses count less
+        self.texts = list(compress(self.texts, kept))
+        self.places = defaultdict(count(len(self.texts)).__next__, zip(compress(self.places, kept), count()))
+
+    def tokenize(self, words: list[str]) -> tuple[list[int], list[int]] | None:
+        """Ids of both sides for the joined words, or nothing if a side doesn't restore them exactly."""
+        # White space at the end of a word also ended its text, and is tokenized so.
+        stops = [n for n, w in enumerate(words, 1) if w[-1].isspace()]
+        texts = ["".join(words[x:y]) for x, y in pairwise([0, *stops, len(words)]) if x < y]
+        # One text at a time: a batch is dealt to threads, which use twice the CPU time.
+        a = [n for t in texts for n in self.byte_level.encode_batch_fast([t], add_special_tokens=False)[0].ids]
+        b = [n for t in texts for n in self.pieces.encode(t[1:])]  # this side adds the blank itself
+        whole = "".join(texts).encode()
+        same = all(b"".join(map(t.__getitem__, ids)) == whole for t, ids in zip(self.tables, (a, b), strict=True))
+        return (a, b) if same else None
+
     def learn(self, words: list[str]) -> None:
         """Tokenize and align new words, all in one pass over their joined tokens."""
-        wholes = [w.encode("utf-8", "replace") for w in words]
-        a = [e.ids for e in self.byte_level.encode_batch_fast(words, add_special_tokens=False)]
-        b = self.pieces.encode([w[1:] for w in words], num_threads=1)  # this side adds the blank itself
-        for k, whole in enumerate(wholes):
-            if any(b"".join(map(t.__getitem__, ids[k])) != whole for t, ids in zip(self.tables, (a, b), strict=True)):
-                a[k], b[k] = [], []
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        restored = np.ones(len(words), np.int64)
+        ids = self.tokenize(words)
+        if ids is None:
+            restored = np.array([self.tokenize([w]) is not None for w in words], np.int64)
+            ids = self.tokenize(list(compress(words, restored)))
+        a_ids, b_ids = (np.array(x, np.int64) for x in ids)
         a_ends, b_ends = np.cumsum(self.sizes[0][a_ids]), np.cumsum(self.sizes[1][b_ids])
         label = token_groups(a_ends, b_ends)
         # Sorted by label, each group has its tokens of A, then those of B, both in text order.
@@ -103,39 +124,48 @@ class _Aligner:
         group, side = label[order], order >= len(a_ids)
         marks = np.full(len(order), 2)
         marks[:-1] = np.where(group[1:] == group[:-1], side[1:] != side[:-1], 2)
-        listed = self.names[marks, np.concatenate([a_ids, b_ids])[order]]
+        names = marks, np.concatenate([a_ids, b_ids])[order]
+        text = self.names[names].tobytes().translate(None, b"\0")  # shorter ids are padded with zero bytes
         last = np.flatnonzero(label[len(a_ids) :] == len(a_ids) + np.arange(len(b_ids)))  # tokens of B ending groups
         pairs = a_ids[np.searchsorted(a_ends, b_ends[last])] << 32 | b_ids[last]
 
-        n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (a, b))
-        n_groups = np.diff(np.searchsorted(last, np.cumsum([0, *n_b])))
-        stops = np.cumsum([0, *(n_a + n_b)]).tolist()
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        # Shorter ids are padded with zero bytes.
-        self.texts += [listed[x:y].tobytes().translate(None, b"\0") for x, y in zip(stops, stops[1:], strict=False)]
-        self.counts = np.concatenate([self.counts, np.stack([n_a > 0, n_a, n_b, n_groups], axis=1)])
+        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) * restored)
+        a_stops, b_stops = (np.searchsorted(ends, word_ends, "right") for ends in (a_ends, b_ends))
+        stops = np.stack([np.cumsum(restored), a_stops, b_stops, np.searchsorted(last, b_stops)], axis=1)
+        text_stops = np.concatenate([[0], np.cumsum(self.name_sizes[names])])[a_stops + b_stops].tolist()
+        self.texts += [text[x:y] for x, y in pairwise([0, *text_stops])]
+        self.counts = np.concatenate([self.counts, np.diff(stops, axis=0, prepend=0)])
         self.pairs = np.concatenate([self.pairs, pairs])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
 
-    def describe(self, texts: list[str | None]) -> Iterator[tuple]:
+    def describe(self, texts: list[str | None]) -> list[pa.Array]:
         """For each text: numbers of tokens and groups, hash of the groups, linked pairs and their counts."""
+        if self.counts[:, 1:3].sum() + len(self.texts) > _TOKENS_KEPT:
+            self.forget()
         split = [_WORD.findall(f" {t}") if t else [] for t in texts]
-        if new := set().union(*split).difference(self.places):
-            self.learn(sorted(new))
-        ends = np.cumsum(self.counts[:, 3])
-        for words in split:
-            places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-            restored, n_a, n_b, n_groups = self.counts[places].sum(axis=0).tolist()
-            if not words or restored < len(words):
-                yield 0, 0, 0, "", places[:0], places[:0]
-                continue
-            text = b"".join(map(self.texts.__getitem__, places.tolist()))[:-1]
-            kinds, times = np.unique(places, return_counts=True)
-            sizes = self.counts[kinds, 3]
-            # Places of each word's pairs: counted back from the end of its run.
-            at = np.arange(sizes.sum()) + np.repeat(ends[kinds] - np.cumsum(sizes), sizes)
-            found, where = np.unique(self.pairs[at], return_inverse=True)
-            total = np.bincount(where, np.repeat(times, sizes)).astype(np.int64)
-            yield n_a, n_b, n_groups, sha256(text).hexdigest(), found, total
+        n_words = np.fromiter(map(len, split), np.int64, len(split))
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, n_words.sum())
+        if len(self.places) > len(self.texts):
+            self.learn(list(islice(self.places, len(self.texts), None)))
+        self.uses += np.bincount(places, minlength=len(self.uses))
+
+        # Texts with a word that isn't restored have no tokens.
+        row = np.repeat(np.arange(len(texts)), n_words)
+        whole = np.bincount(row, self.counts[places, 0], len(texts)) == n_words
+        places, row, n_words = places[whole[row]], row[whole[row]], n_words * whole
+        stops = np.concatenate([[0], np.cumsum(n_words)])
+        sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.counts[places], axis=0)])[stops], axis=0)
+        groups = map(self.texts.__getitem__, places.tolist())
+        hashes = [sha256(b"".join(islice(groups, n))[:-1]).hexdigest() if n else "" for n in n_words.tolist()]
+
+        # Places of each word's pairs: counted back from the end of its run.
+        sizes = self.counts[places, 3]
+        at = np.arange(sizes.sum()) + np.repeat(np.cumsum(self.counts[:, 3])[places] - np.cumsum(sizes), sizes)
+        kinds, kind = np.unique(self.pairs[at], return_inverse=True)
+        found, times = np.unique(np.repeat(row, sizes) * len(kinds) + kind, return_counts=True)
+        starts = pa.array(np.searchsorted(found, np.arange(len(texts) + 1) * len(kinds)), pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, pa.array(x, pa.int64())) for x in (kinds[found % max(len(kinds), 1)], times)]
+        return [*(pa.array(sums[:, n]) for n in (1, 2, 3)), pa.array(hashes, pa.string()), *lists]
 
 
 def _slices(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
@@ -175,15 +205,8 @@ def align_tokens(
         for batch in batches:
             at = 0
             for texts in _slices(text.as_py() for text in batch.column(1)):
-                if len(aligner.places) > _WORDS_KEPT:
-                    aligner.forget()
-                columns = zip(*aligner.describe(texts), strict=True)
-                kinds = [pa.int64()] * 3 + [pa.string()] + [pa.list_(pa.int64())] * 2
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(at, len(texts)),
-                        *[pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
-                    ],
+                    [batch.column(0).slice(at, len(texts)), *aligner.describe(texts)],
                     ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"],
                 )
                 at += len(texts)
