@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -295,3 +296,26 @@ def test_index_refresh_equals_a_fresh_build(spark):
         built = doc_chunk(docs).withColumn("embedding", hashed_embedding("text")).select(*index.columns)
         assert changed == n
         assert sorted(map(str, index.collect())) == sorted(map(str, built.collect()))
+
+
+@pytest.mark.parametrize("stray", [False, True])
+def test_long_csv_files_are_read_in_splits(spark, tmp_path, monkeypatch, stray):
+    """Made-up comments hold line ends, quotes and commas; a stray quote makes the file one for a single task."""
+    comments = ["plain", 'two\nlines, "quoted"', "\n\n", '"', "", " é ", 'a\n"\n"b', "x\r\ny", None]
+    rows = spark.range(3000).select(
+        F.col("id").cast("string").alias("a"),
+        F.element_at(F.array(*map(F.lit, comments)), (F.col("id") % len(comments) + 1).cast("int")).alias("b"),
+        F.lit("end").alias("c"),
+    )
+    rows.coalesce(1).write.option("header", "true").option("escape", '"').csv(str(tmp_path / "rows"))
+    if stray:
+        (tmp_path / "rows" / "more.csv").write_text('a,b,c\n1,5" pipe,x\n2,"y\nz",w\n')
+    expected = sorted(map(str, files.csv_raw_scan(spark, str(tmp_path / "rows")).collect()))
+    monkeypatch.setattr(files, "LONG_FILE", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = files.csv_long_scan(spark, str(tmp_path / "rows"))
+        assert sorted(map(str, found.collect())) == expected
+        assert any(f.endswith(".csv") for f in found.inputFiles()) == stray
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

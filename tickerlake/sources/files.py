@@ -10,11 +10,12 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions import text as textf
+from tickerlake.workspace import run_folder
 
 
 def file_manifest(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -125,6 +126,58 @@ def csv_raw_scan(spark: SparkSession, path: str, multiline: bool = True, schema:
     return reader.csv(path)
 
 
+# A longer CSV file is read by several tasks.
+LONG_FILE = 128 * 2**20
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Text of every CSV record (``record``) but the header lines, read in splits though quoted fields may span lines.
+
+    A line is inside a quoted field if an odd number of quotes stands before it in its file. These are counted per
+    split first, so that each split knows how it begins. Only records that span lines are put together by a shuffle.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value",
+        ((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2).alias("odd"),
+    )
+    splits = lines.groupBy("file", "block").agg(F.sum("odd").alias("n"), F.min("line").alias("first"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.when(F.row_number().over(Window.partitionBy("file").orderBy("block")) == 1, F.col("first")).alias("header"),
+    )
+    so_far = F.sum("odd").over(Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.withColumn("quotes", so_far).join(F.broadcast(splits), ["file", "block"])
+    lines = lines.withColumn("quotes", F.col("quotes") + F.col("before")).where(~F.col("line").eqNullSafe(F.col("header")))
+    is_whole = (F.col("odd") == 0) & (F.col("quotes") % 2 == 0)
+    # The first line of a record that spans lines makes the count odd, its last line makes it even again.
+    spanning = lines.where(~is_whole).groupBy("file", F.col("quotes") - (F.col("quotes") + 1) % 2)
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    joined = spanning.agg(F.array_join(F.transform(parts, lambda x: x["value"]), "\n").alias("record"))
+    return lines.where(is_whole & (F.col("value") != "")).select(F.col("value").alias("record")).union(joined.select("record"))
+
+
+def csv_long_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of ``csv_raw_scan``, read by several tasks where a file is long.
+
+    Stray quotes or other line ends leave open where a record starts; such files are read by one task each.
+    """
+    whole = csv_raw_scan(spark, path)
+    longest = file_manifest(spark, path).agg(F.max("size_bytes")).first()[0] or 0
+    if longest <= LONG_FILE:
+        return whole
+    staging = run_folder(spark, "csv_records")
+    csv_records(spark, path).write.parquet(staging)
+    records = spark.read.parquet(staging)
+    if not records.where(~F.col("record").rlike(_RECORD)).isEmpty():
+        return whole
+    options = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "nullValue": NULL_MARKER}
+    return records.select(F.from_csv("record", whole.schema.toDDL(), options).alias("r")).select("r.*")
+
+
 def csv_quarantine(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
     """Every CSV record with ``status`` 'good' (exactly ``len(columns)`` fields) or 'bad'; good
     records carry their fields, bad ones only ``raw_record``, the record as written in the file."""
@@ -196,7 +249,7 @@ def csv_batch_ingest(spark: SparkSession, sources: dict[str, str], database: str
 
     out = []
     for table, path in sources.items():
-        stored = table_overwrite(csv_raw_scan(spark, path), f"{database}.{table}", f"CSV export landed from {path}")
+        stored = table_overwrite(csv_long_scan(spark, path), f"{database}.{table}", f"CSV export landed from {path}")
         out.append((table, stored.count()))
     return spark.createDataFrame(out, "table_name string, rows bigint")
 
